@@ -25,8 +25,24 @@ from feedworks.operators.hygiene import basic_clean, quoted, stamp_batch
 Cleaner = Callable[[DataFrame], dict[str, Column]]
 
 
-def _schema(spec: str) -> T.StructType:
-    return T._parse_datatype_string(spec)
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def ddl_schema(spec: str) -> T.StructType:
+    """StructType from ``"name type, ..."`` with simple types, built without a Spark session."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 @dataclass(frozen=True)
@@ -103,7 +119,7 @@ CARRIERS = FeedSpec(
     route_key="carriers.csv",
     exact_name=True,
     required=("is_active",),
-    schema=_schema(
+    schema=ddl_schema(
         "carrier_id bigint, carrier_name string, transport_mode string, "
         "country_code string, is_active int"
     ),
@@ -115,7 +131,7 @@ WAREHOUSES = FeedSpec(
     route_key="warehouses.csv",
     exact_name=True,
     required=("phone", "is_active"),
-    schema=_schema(
+    schema=ddl_schema(
         "warehouse_id bigint, warehouse_code string, warehouse_name string, city string, "
         "country_code string, phone string, capacity_units int, is_active int"
     ),
@@ -127,7 +143,7 @@ SUPPLIERS = FeedSpec(
     route_key="suppliers.csv",
     exact_name=True,
     required=("payment_terms", "phone"),
-    schema=_schema(
+    schema=ddl_schema(
         "supplier_id bigint, supplier_name string, country_code string, payment_terms string, "
         "phone string, contact_email string, lead_time_days int"
     ),
@@ -146,7 +162,7 @@ SHIPMENTS = FeedSpec(
         "quantity_delivered",
         "unit_price",
     ),
-    schema=_schema(
+    schema=ddl_schema(
         "shipment_id bigint, order_id bigint, line_no int, product_id bigint, supplier_id bigint, "
         "carrier_id bigint, warehouse_id bigint, ship_date date, expected_delivery date, "
         "actual_delivery date, quantity_ordered int, quantity_shipped int, "
@@ -160,7 +176,7 @@ ORDERS = FeedSpec(
     route_key="orders",
     exact_name=False,
     required=(),
-    schema=_schema(
+    schema=ddl_schema(
         "order_id bigint, customer_id bigint, order_date date, total_amount double, "
         "currency string, order_status string, priority string, sales_channel string, "
         "ship_to_country string"
@@ -179,7 +195,7 @@ INVENTORY = FeedSpec(
         "unit_cost",
         "reorder_point",
     ),
-    schema=_schema(
+    schema=ddl_schema(
         "snapshot_date date, warehouse_id bigint, product_id bigint, sku string, "
         "category string, quantity_on_hand int, quantity_reserved int, "
         "quantity_available int, unit_cost double, reorder_point int"

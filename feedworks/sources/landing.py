@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedworks.functions.columns import url_decoded_name
-from feedworks.operators.feeds import FEEDS, FeedSpec
+from feedworks.operators.feeds import FEEDS, FeedSpec, ddl_schema
 from feedworks.operators.hygiene import SOURCE_FILE
 
-LISTING_SCHEMA = T._parse_datatype_string(
+LISTING_SCHEMA = ddl_schema(
     "file_name string, path string, size_bytes bigint, modified_at timestamp_ntz, "
     "header_line string"
 )

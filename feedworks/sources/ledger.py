@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedworks.operators.feeds import ddl_schema
+
 from feedworks.sources import fs
 
-LEDGER_SCHEMA = T._parse_datatype_string(
+LEDGER_SCHEMA = ddl_schema(
     "file_name string, processed_date date, load_mode string, status string, layer string, "
     "raw_count bigint, notes string"
 )
