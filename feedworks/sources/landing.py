@@ -103,42 +103,155 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return listing.join(headers, "file_name", "left")
 
 
+def _csv_reader(spark: SparkSession):
+    return (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+    )
+
+
+def _with_source(df: DataFrame) -> DataFrame:
+    return df.withColumn(SOURCE_FILE, url_decoded_name(F.col("_metadata.file_name")))
+
+
+def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path, header_line`` of each file: the first line of its first split."""
+    return (
+        spark.read.text(list(paths))
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.col("value"),
+        )
+        .groupBy("path")
+        .agg(F.min_by("value", "pos").alias("header_line"))
+    )
+
+
+_NUMERIC_RANK = {"int": 0, "bigint": 1, "double": 2}
+
+
+def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
+    if a == b:
+        return a
+    ra, rb = _NUMERIC_RANK.get(a.simpleString()), _NUMERIC_RANK.get(b.simpleString())
+    if ra is not None and rb is not None:
+        return a if ra >= rb else b
+    return T.StringType()
+
+
 def read_raw_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
     schema: T.StructType | None = None,
+    enforce: bool = False,
 ) -> DataFrame:
     """Read headered CSV files, inferring types unless a schema is given.
 
     Each row keeps the base name of its file as ``source_file``. Strings are
-    read verbatim: leading and trailing spaces are data here.
+    read verbatim: leading and trailing spaces are data here. With a schema,
+    ``enforce`` applies it by position without checking header names.
+
+    Without a schema, files are grouped by header line (only names and first
+    lines reach the driver) and each group is read with its own inference, so
+    files whose columns come in another order are still read by name. Groups
+    are combined by column name; a column typed differently in two groups takes
+    the wider numeric type, or string.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-    )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = reader.csv(paths)
-    return df.withColumn(SOURCE_FILE, url_decoded_name(F.col("_metadata.file_name")))
+    if schema is not None:
+        return _with_source(_csv_reader(spark).schema(schema).option("enforceSchema", enforce).csv(paths))
+    groups: dict[str, list[str]] = {}
+    for r in file_headers(spark, paths).collect():
+        groups.setdefault(r.header_line or "", []).append(r.path)
+    frames = [
+        _with_source(_csv_reader(spark).option("inferSchema", True).csv(group))
+        for header, group in groups.items()
+        if header
+    ]
+    if not frames:
+        return spark.createDataFrame([], T.StructType([T.StructField(SOURCE_FILE, T.StringType())]))
+    merged: dict[str, T.DataType] = {}
+    for df in frames:
+        for f in df.schema.fields:
+            merged[f.name] = _wider(merged[f.name], f.dataType) if f.name in merged else f.dataType
+    out = None
+    for df in frames:
+        present = set(df.columns)
+        part = df.select(
+            *[
+                (F.col(f"`{n}`") if n in present else F.lit(None)).cast(t).alias(n)
+                for n, t in merged.items()
+            ]
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def header_names_of(header_line: str | None) -> list[str]:
+    """Column names of a header line (leading byte-order mark ignored)."""
+    if not header_line:
+        return []
+    return header_line.removeprefix("\ufeff").split(",")
+
+
+def read_feed_files(
+    spark: SparkSession, files: Sequence[tuple[str, str]], spec: FeedSpec
+) -> DataFrame:
+    """Rows of one feed's CSV files, whatever the column order of each file's header.
+
+    ``files`` holds (path, header_line) pairs. Files sharing a header are read in
+    one scan with a schema in that header's order (declared types for the feed's
+    columns, strings for others), so columns are matched by name, not position.
+    The result has the feed's declared columns in declared order (a column a
+    header lacks is NULL) plus ``source_file``.
+    """
+    declared = {f.name: f.dataType for f in spec.schema.fields}
+    groups: dict[str, list[str]] = {}
+    for path, header in files:
+        groups.setdefault(header or "", []).append(path)
+    out = None
+    for header, paths in groups.items():
+        names = header_names_of(header)
+        if not names:
+            continue
+        schema = T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])
+        df = read_raw_csv(spark, paths, schema=schema, enforce=True)
+        part = df.select(
+            *[
+                (F.col(f"`{n}`") if n in names else F.lit(None)).cast(t).alias(n)
+                for n, t in declared.items()
+            ],
+            SOURCE_FILE,
+        )
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        empty = T.StructType(list(spec.schema.fields) + [T.StructField(SOURCE_FILE, T.StringType())])
+        out = spark.createDataFrame([], empty)
+    return out
 
 
 def landing_csv(
     spark: SparkSession, landing_dir: str, feeds: Mapping[str, FeedSpec] = FEEDS
 ) -> Landing:
-    """Open a CSV landing folder: listing plus each feed's rows read with its declared schema.
+    """Open a CSV landing folder as a :class:`Landing`.
 
-    Files of one feed are read in one multi-file scan with the feed's declared
-    schema, so a value that does not fit its column becomes NULL rather than
-    silently changing the column type between files.
+    The listing (names, sizes, times and header lines) is the only thing brought
+    to the driver; each feed's files are then read in one scan per distinct
+    header with the feed's declared types.
     """
+    from feedworks.operators.feeds import route_feed
+
     files = list_landing_files(spark, landing_dir)
-    base = landing_dir.rstrip("/")
-    rows = {}
-    for name, spec in feeds.items():
-        glob = f"{base}/{spec.route_key}*.csv" if spec.exact_name else f"{base}/{spec.route_key}_*.csv"
-        rows[name] = read_raw_csv(spark, glob, schema=spec.schema)
+    routed = files.select("path", "header_line", route_feed("file_name").alias("feed")).where(
+        F.col("feed").isNotNull()
+    )
+    by_feed: dict[str, list[tuple[str, str]]] = {}
+    for r in routed.collect():
+        by_feed.setdefault(r.feed, []).append((r.path, r.header_line))
+    rows = {name: read_feed_files(spark, by_feed.get(name, []), spec) for name, spec in feeds.items()}
     return Landing(files=files, feeds=rows)

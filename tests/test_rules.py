@@ -51,7 +51,7 @@ def test_routing_and_batch_ids(spark, ansi):
 
 
 def test_header_check(spark):
-    bom = "﻿"
+    bom = "\ufeff"
     files = spark.createDataFrame(
         [
             ("shipments_a_1.csv", "shipment_id,expected_delivery,actual_delivery,quantity_ordered,"
