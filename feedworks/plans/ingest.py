@@ -36,7 +36,7 @@ log = logging.getLogger(__name__)
 OUTCOME_COLUMNS = ("file_name", "feed", "status", "raw_count", "clean_count", "error")
 
 
-def _missing_note(missing: str) -> F.Column:
+def missing_note(missing: str) -> F.Column:
     return F.concat(F.lit("missing required columns: "), F.array_join(F.col(missing), ", "))
 
 
@@ -50,7 +50,7 @@ def pending_catalog(landing: Landing, ledger: DataFrame) -> DataFrame:
         .otherwise(F.lit(lg.SUCCESS))
     )
     return cat.withColumn("status", status).withColumn(
-        "error", F.when(F.col("feed").isNotNull() & ~F.col("valid"), _missing_note("missing_columns"))
+        "error", F.when(F.col("feed").isNotNull() & ~F.col("valid"), missing_note("missing_columns"))
     )
 
 

@@ -1,0 +1,45 @@
+"""Tables rewritten once per streaming micro-batch, committed as versions keyed by batch id.
+
+A micro-batch that fails after writing is replayed by Structured Streaming with
+the same batch id. Writing each batch's result to its own version folder, and
+treating an existing complete version as already applied, makes the merge
+exactly-once: a replay either finds its version done or rebuilds it from the
+version before it. Readers take the highest complete version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from feedworks.sources import fs
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/b{version:012d}"
+
+    def _complete(self) -> list[int]:
+        out = []
+        for name in fs.list_names(self.spark, self.root):
+            if name.startswith("b") and name[1:].isdigit() and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                out.append(int(name[1:]))
+        return sorted(out)
+
+    def has(self, version: int) -> bool:
+        return version in self._complete()
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Highest complete version (below ``before`` when given), or an empty table."""
+        versions = [v for v in self._complete() if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.select(self.schema.fieldNames()).write.mode("overwrite").parquet(self._path(version))
