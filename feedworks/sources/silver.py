@@ -27,7 +27,10 @@ def save_batch(df: DataFrame, root: str, table: str) -> str:
     """Replace the silver rows of every file present in ``df``; returns the table path."""
     path = silver_path(root, table)
     (
-        df.write.mode("overwrite")
+        # Group each file's rows into few output files; adaptive execution splits a
+        # file holding a large share of the rows across several writers.
+        df.hint("rebalance", SOURCE_FILE)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SOURCE_FILE)
         .parquet(path)
