@@ -1,10 +1,13 @@
 """Current state per business key: the latest report wins.
 
 Picking one row per key is written as ``max(struct(order..., row))`` in a plain
-``groupBy``. Unlike a ``row_number`` window this is a hash aggregate that is
-combined map-side: a key reported a million times (one hot carrier, a resent
-file) costs one struct per key per task before the shuffle, not a sort of all
-its rows in one task. Struct ordering puts NULL first, so NULL orders lowest.
+``groupBy``. Unlike a ``row_number`` window, the aggregate is combined map-side:
+a key reported a million times (a resent file, a hot key) leaves one struct per
+key per task before the shuffle instead of sending every row to one task.
+Spark runs it as a sort-based aggregate (the buffer is a struct), which spills
+to disk rather than failing when a task's keys do not fit in memory. Struct
+ordering puts NULL first, so NULL orders lowest; the row's own values break
+remaining ties, so the pick is deterministic.
 """
 
 from __future__ import annotations
