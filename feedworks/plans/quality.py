@@ -62,25 +62,26 @@ def column_null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cross_file_repeats(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Per feed: kept rows whose data also arrived in another file (resends, overlaps).
 
-    Rows are first counted per (data, file), so each window partition below holds
-    at most one row per file however often a row was repeated.
+    One window over the data columns, sorted by file, sees every copy of a row:
+    it counts the group's distinct files and marks the group's first row. A window
+    partition holds the copies of one row, which per-file de-duplication bounds
+    by the number of files carrying it.
     """
     landing = landing_tables(spark, sf_dir)
     out = None
     for name in FEEDS:
         rows = silver_rows(landing, name, run_date)
         data = [quoted(c) for c in feed_input(landing, name).columns if c != SOURCE_FILE]
-        per_file = rows.groupBy(*data, F.col(SOURCE_FILE)).agg(F.count(F.lit(1)).alias("n"))
-        group = Window.partitionBy(*data)
-        flagged = per_file.select(
+        ordered = Window.partitionBy(*data).orderBy(SOURCE_FILE)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        flagged = rows.select(
             SOURCE_FILE,
-            "n",
-            F.count(F.lit(1)).over(group).alias("files"),
-            F.row_number().over(group.orderBy(SOURCE_FILE)).alias("rn"),
+            F.size(F.collect_set(SOURCE_FILE).over(whole)).alias("files"),
+            F.row_number().over(ordered).alias("rn"),
         ).where(F.col("files") >= 2)
         part = flagged.agg(
             F.count_if(F.col("rn") == 1).alias("repeated_groups"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("repeated_rows"),
+            F.count(F.lit(1)).alias("repeated_rows"),
             F.count_distinct(SOURCE_FILE).alias("files_involved"),
         ).select(F.lit(name).alias("feed"), "*")
         out = part if out is None else out.unionByName(part)

@@ -514,6 +514,68 @@ ROW_COUNT_AUDIT_SQL = " UNION ALL ".join(
     for f in FEED_COLUMNS
 )
 
+
+def _null_eq(cols: list[str], left: str, right: str) -> str:
+    return " AND ".join(f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in cols)
+
+
+CROSS_FILE_REPEATS_SQL = " UNION ALL ".join(
+    f"""SELECT '{f}' AS feed,
+  (SELECT count(*) FROM (SELECT {', '.join(FEED_COLUMNS[f])} FROM silver_{f} GROUP BY ALL
+                          HAVING count(DISTINCT source_file) >= 2)) AS repeated_groups,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM silver_{f} GROUP BY {', '.join(FEED_COLUMNS[f])}
+                          HAVING count(DISTINCT source_file) >= 2)) AS repeated_rows,
+  (SELECT count(DISTINCT s.source_file) FROM silver_{f} s JOIN (
+      SELECT {', '.join(FEED_COLUMNS[f])} FROM silver_{f} GROUP BY ALL HAVING count(DISTINCT source_file) >= 2) g
+    ON {_null_eq(FEED_COLUMNS[f], 's', 'g')}) AS files_involved"""
+    for f in FEED_COLUMNS
+)
+CLEANING_LOSS_BY_FILE_SQL = " UNION ALL ".join(
+    f"""SELECT l.file_name, '{f}' AS feed,
+  (SELECT count(*) FROM {FEED_TABLES[f]} r WHERE r.source_file = l.file_name) AS raw_rows,
+  (SELECT count(*) FROM {FEED_TABLES[f]} r WHERE r.source_file = l.file_name
+     AND {' AND '.join(f'r.{c} IS NULL' for c in FEED_COLUMNS[f])}) AS empty_rows,
+  (SELECT count(*) FROM {FEED_TABLES[f]} r WHERE r.source_file = l.file_name
+     AND NOT ({' AND '.join(f'r.{c} IS NULL' for c in FEED_COLUMNS[f])}))
+   - (SELECT count(*) FROM kept_{f} k WHERE k.source_file = l.file_name) AS repeated_rows,
+  (SELECT count(*) FROM kept_{f} k WHERE k.source_file = l.file_name) AS clean_rows
+FROM loadable l WHERE l.feed = '{f}'"""
+    for f in FEED_COLUMNS
+)
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{f}' AS feed, '{c}' AS column_name, count(*) AS clean_rows,
+  count(*) FILTER (WHERE {c} IS NULL{f" OR trim({c}, ' ') = ''" if c in FEED_STRINGS[f] else ''}) AS null_values,
+  {f"count(*) FILTER (WHERE trim({c}, ' ') = '')" if c in FEED_STRINGS[f] else '0'} AS blank_values
+FROM kept_{f}"""
+    for f in FEED_COLUMNS
+    for c in FEED_COLUMNS[f]
+)
+INACTIVE_PARTNER_USAGE_SQL = " UNION ALL ".join(
+    f"""SELECT '{kind}' AS kind, s.{col} AS partner_id, count(*) AS shipments,
+  sum(s.effective_delivered_value) AS delivered_value
+FROM silver_shipment s JOIN (
+  SELECT {col} FROM (
+    SELECT m.{col}, bool_or(NOT m.is_active) AS inactive,
+      row_number() OVER (PARTITION BY m.{col} ORDER BY f.modified_at DESC NULLS LAST, m.source_file DESC) AS rn
+    FROM silver_{feed} m LEFT JOIN land_files f ON m.source_file = f.file_name
+    WHERE m.{col} IS NOT NULL GROUP BY m.{col}, f.modified_at, m.source_file)
+  WHERE rn = 1 AND inactive) p ON s.{col} = p.{col}
+GROUP BY s.{col}"""
+    for kind, feed, col in (("carrier", "carriers", "carrier_id"), ("warehouse", "warehouse", "warehouse_id"))
+)
+DAYS_OF_COVER_SQL = """
+SELECT p.warehouse_id, p.product_id, p.snapshot_date, p.final_quantity_available,
+  CAST(coalesce(sum(s.quantity_shipped), 0) AS BIGINT) AS shipped_28d,
+  coalesce(sum(s.quantity_shipped), 0) / 28.0 AS daily_rate,
+  CASE WHEN coalesce(sum(s.quantity_shipped), 0) <> 0
+       THEN p.final_quantity_available / (coalesce(sum(s.quantity_shipped), 0) / 28.0) END AS days_of_cover
+FROM inventory_position p LEFT JOIN shipment_state s
+  ON s.warehouse_id = p.warehouse_id AND s.product_id = p.product_id
+ AND s.ship_date BETWEEN p.snapshot_date - INTERVAL 27 DAY AND p.snapshot_date
+WHERE p.snapshot_date IS NOT NULL
+GROUP BY p.warehouse_id, p.product_id, p.snapshot_date, p.final_quantity_available
+"""
+
 QUERY_SQL = {
     "load_carriers": LOAD_CARRIERS_SQL,
     "load_warehouses": LOAD_WAREHOUSES_SQL,
@@ -563,6 +625,11 @@ QUERY_SQL = {
     "silver_volume_by_batch": SILVER_VOLUME_BY_BATCH_SQL,
     "phone_quality": PHONE_QUALITY_SQL,
     "payment_terms_parse": PAYMENT_TERMS_PARSE_SQL,
+    "cross_file_repeats": CROSS_FILE_REPEATS_SQL,
+    "cleaning_loss_by_file": CLEANING_LOSS_BY_FILE_SQL,
+    "column_null_profile": COLUMN_NULL_PROFILE_SQL,
+    "inactive_partner_usage": INACTIVE_PARTNER_USAGE_SQL,
+    "days_of_cover": DAYS_OF_COVER_SQL,
 }
 
 
