@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.columns import FULLY_DELIVERED
 from feedworks.plans.current import inventory_position, order_state, partner_activity, shipment_state
-from feedworks.plans.loads import DEFAULT_RUN_DATE, silver_rows
+from feedworks.plans.loads import DEFAULT_RUN_DATE, feed_input, silver_rows
 from feedworks.sources.landing import landing_tables
 
 
@@ -291,7 +291,10 @@ def referential_integrity(spark: SparkSession, sf_dir: str, run_date: _dt.date =
     for rel, col, feed, other_col in relations:
         part = ship.select(F.lit(rel).alias("relation"), F.col(col).alias("id"))
         ids = part if ids is None else ids.unionByName(part)
-        side = silver_rows(landing, feed, run_date).where(F.col(other_col).isNotNull()).select(
+        # Cleaning never changes which ids a feed holds (it only drops empty rows and
+        # repeats, and nulls blank strings), so the id set comes from the loadable rows
+        # without the whole-row de-duplication.
+        side = feed_input(landing, feed).where(F.col(other_col).isNotNull()).select(
             F.lit(rel).alias("relation"), F.col(other_col).alias("id")
         )
         known = side if known is None else known.unionByName(side)
