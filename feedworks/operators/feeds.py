@@ -248,3 +248,33 @@ def missing_columns(header_line: Column | str, feed: Column | str) -> Column:
     """Required names absent from the header, sorted; a NULL header misses all of them."""
     names = F.coalesce(header_names(header_line), F.array().cast("array<string>"))
     return F.array_sort(F.array_except(required_columns(feed), names))
+
+
+def silver_carriers(df: DataFrame, run_date: _dt.date) -> DataFrame:
+    """Carrier rows cleaned: hygiene, boolean ``is_active``, load date and batch id."""
+    return CARRIERS.clean(df, run_date)
+
+
+def silver_warehouses(df: DataFrame, run_date: _dt.date) -> DataFrame:
+    """Warehouse rows cleaned: hygiene, normalised phone, boolean ``is_active``."""
+    return WAREHOUSES.clean(df, run_date)
+
+
+def silver_suppliers(df: DataFrame, run_date: _dt.date) -> DataFrame:
+    """Supplier rows cleaned: hygiene, normalised phone, ``payment_due`` from the terms."""
+    return SUPPLIERS.clean(df, run_date)
+
+
+def silver_inventory(df: DataFrame, run_date: _dt.date) -> DataFrame:
+    """Inventory rows cleaned: availability, stock value, stock status and reorder flag."""
+    return INVENTORY.clean(df, run_date)
+
+
+def silver_shipments(df: DataFrame, run_date: _dt.date) -> DataFrame:
+    """Shipment rows cleaned: delay flag, delivery status, price, delivered value, loss."""
+    return SHIPMENTS.clean(df, run_date)
+
+
+def silver_orders(df: DataFrame, run_date: _dt.date) -> DataFrame:
+    """Order rows cleaned: hygiene, load date and batch id."""
+    return ORDERS.clean(df, run_date)

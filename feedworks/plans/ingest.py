@@ -152,8 +152,8 @@ def run_incremental_load(
         try:
             save_batch(rows, silver_root, name)
         except Exception as exc:  # a bad feed must not stop the others
-            log.warning("feed %s failed to load: %s", name, exc)
-            write_errors[name] = f"{type(exc).__name__}: {exc}"
+            log.warning("feed %s failed to load, retrying its files one by one: %s", name, exc)
+            write_errors.update(_load_files_singly(landing, catalog, name, spec, silver_root, run_date))
     if stop_before_record:
         return None
 
@@ -163,8 +163,6 @@ def run_incremental_load(
         loaded = _loadable(catalog, name)
         rc = feed_rows_of(landing, catalog, name).groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("raw_count"))
         raw_counts = rc if raw_counts is None else raw_counts.unionByName(rc)
-        if name in write_errors:
-            continue
         silver = read_silver(spark, silver_root, name, schemas[name]).join(loaded, SOURCE_FILE, "left_semi")
         cc = silver.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("clean_count"))
         clean_counts = cc if clean_counts is None else clean_counts.unionByName(cc)
@@ -175,8 +173,8 @@ def run_incremental_load(
     else:
         outcomes = outcomes.withColumn("clean_count", F.lit(None).cast("bigint"))
     if write_errors:
-        errs = spark.createDataFrame(list(write_errors.items()), "feed string, write_error string")
-        outcomes = outcomes.join(errs, "feed", "left")
+        errs = spark.createDataFrame(list(write_errors.items()), "file_name string, write_error string")
+        outcomes = outcomes.join(errs, "file_name", "left")
         failed_write = (F.col("status") == lg.SUCCESS) & F.col("write_error").isNotNull()
         outcomes = outcomes.withColumns(
             {
@@ -200,6 +198,23 @@ def run_incremental_load(
     return IngestResult(entries=entries, summary=summary, ledger_version=version, failed=stats["failed"])
 
 
+def _load_files_singly(landing, catalog, feed, spec, silver_root, run_date) -> dict[str, str]:
+    """Write a failing feed's files one at a time; returns the error of each file that fails.
+
+    Only taken after a whole-feed write failed, to tell the bad file from the good
+    ones; file names are the only data brought to the driver.
+    """
+    errors = {}
+    names = [r.source_file for r in _loadable(catalog, feed).collect()]
+    for name in names:
+        one = feed_rows_of(landing, catalog, feed).where(F.col(SOURCE_FILE) == name)
+        try:
+            save_batch(spec.clean(one, run_date), silver_root, feed)
+        except Exception as exc:
+            errors[name] = f"{type(exc).__name__}: {exc}"
+    return errors
+
+
 def _job_paths(spark: SparkSession, work_dir: str | None) -> tuple[str, str, str]:
     root = (work_dir or fresh_dir(spark, "ingest")).rstrip("/")
     return root, f"{root}/silver", f"{root}/ledger"

@@ -46,8 +46,13 @@ def read_silver(
     Giving the schema keeps ``source_file`` a string even when a file name
     looks like a number, and allows reading a table that has no files yet.
     """
+    from feedworks.sources import fs
+
+    path = silver_path(root, table)
+    if schema is not None and not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(silver_path(root, table))
+    df = reader.parquet(path)
     return df if schema is None else df.select(schema.fieldNames())
 
 

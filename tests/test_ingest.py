@@ -104,3 +104,37 @@ def test_ledger_versions_are_read_whole(spark):
     store.upsert(spark.createDataFrame([("b.csv", RUN, "Incremental", "FAILED", "raw", 0, "e")], lg.LEDGER_SCHEMA))
     assert store.current_version() == 2
     assert sorted(r.file_name for r in store.read().collect()) == ["a.csv", "b.csv"]
+
+
+def test_a_failing_file_is_isolated(spark, small_dir, monkeypatch):
+    work = _work(spark)
+    landing = landing_tables(spark, small_dir)
+    files = ingest.planned_outcomes(landing, lg.conform(ledger_table(spark, small_dir)))
+    feed = "orders"
+    shipments = sorted(r.file_name for r in files.where(f"status = 'SUCCESS' AND feed = '{feed}'").collect())
+    assert len(shipments) >= 2
+    bad = sorted(r.file_name for r in files.where(f"status = 'SUCCESS' AND feed = '{feed}' AND raw_count > 0").collect())[0]
+    real_save = ingest.save_batch
+
+    def flaky_save(df, root, table):
+        # Simulated storage failure for one file only.
+        if table == feed and df.where(F.col("source_file") == bad).limit(1).count():
+            raise OSError(f"simulated write failure for {bad}")
+        return real_save(df, root, table)
+
+    monkeypatch.setattr(ingest, "save_batch", flaky_save)
+    store = lg.LedgerStore(spark, f"{work}/ledger", seed=ledger_table(spark, small_dir))
+    try:
+        ingest.run_incremental_load(spark, landing, store, f"{work}/silver", RUN, work)
+        raised = False
+    except ingest.IngestFailed:
+        raised = True
+    assert raised
+    ledger = {r.file_name: r for r in store.read().where("layer = 'raw'").collect()}
+    assert ledger[bad].status == "FAILED" and "simulated write failure" in ledger[bad].notes
+    for name in shipments:
+        if name != bad:
+            assert ledger[name].status == "SUCCESS"
+    from feedworks.sources import fs
+
+    assert f"source_file={bad}" not in fs.list_names(spark, f"{work}/silver/{feed}")
