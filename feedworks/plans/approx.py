@@ -26,10 +26,11 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_products_by_warehouse(
-    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE
+    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """Estimated distinct products per warehouse over every loaded snapshot row."""
-    rows = silver_rows(landing_tables(spark, sf_dir), "inventory", run_date).where(
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "inventory", run_date).where(
         F.col("product_id").isNotNull()
     )
     agg = rows.groupBy("warehouse_id").agg(
@@ -42,10 +43,11 @@ def approx_products_by_warehouse(
 
 
 def approx_delay_percentiles(
-    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE
+    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """Approximate median, 90th and 99th percentile delivery delay per carrier."""
-    s = shipment_state(landing_tables(spark, sf_dir), run_date).where(
+    s = shipment_state(landing_tables(spark, sf_dir, silver_root), run_date).where(
         F.col("expected_delivery").isNotNull() & F.col("actual_delivery").isNotNull()
     )
     delay = F.datediff("actual_delivery", "expected_delivery")
@@ -63,7 +65,8 @@ def approx_delay_percentiles(
 
 
 def approx_heavy_products(
-    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE, min_share: float = 0.01
+    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE, min_share: float = 0.01,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """Products shipping at least ``min_share`` of all units.
 
@@ -72,7 +75,7 @@ def approx_heavy_products(
     computed from the same rows. Exact sums meet any error bound a counting
     sketch would promise, without its false positives.
     """
-    rows = silver_rows(landing_tables(spark, sf_dir), "shipment", run_date).where(
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "shipment", run_date).where(
         F.col("product_id").isNotNull() & F.col("quantity_shipped").isNotNull()
     )
     per_product = rows.groupBy("product_id").agg(F.sum("quantity_shipped").cast("bigint").alias("units_estimate"))
@@ -92,6 +95,7 @@ def audit_sample(
     run_date: _dt.date = DEFAULT_RUN_DATE,
     fraction: float = 0.01,
     seed: int = 17,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """Reproducible per-file sample of silver shipment rows for manual audit.
 
@@ -99,7 +103,7 @@ def audit_sample(
     ``fraction`` of the hash range: independent per row, identical on every rerun,
     and decided inside the scan with no shuffle.
     """
-    rows = silver_rows(landing_tables(spark, sf_dir), "shipment", run_date)
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "shipment", run_date)
     content = [quoted(c) for c in rows.columns if c not in (SOURCE_FILE, "load_date", "batch_id")]
     h = F.xxhash64(F.lit(seed), F.col(SOURCE_FILE), *content)
     unit = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)

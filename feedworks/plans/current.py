@@ -103,21 +103,41 @@ def inventory_position(landing: Landing, run_date: _dt.date = DEFAULT_RUN_DATE)
     return state.select(*POSITION_COLUMNS, "category")
 
 
-def shipment_latest_state(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def shipment_latest_state(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Current row per shipment with the number of reports."""
-    return shipment_state(landing_tables(spark, sf_dir), run_date)
+    return shipment_state(landing_tables(spark, sf_dir, silver_root), run_date)
 
 
-def order_latest_status(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def order_latest_status(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Current row per order with the number of reports."""
-    return order_state(landing_tables(spark, sf_dir), run_date)
+    return order_state(landing_tables(spark, sf_dir, silver_root), run_date)
 
 
-def carrier_master_current(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def carrier_master_current(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Current carrier records with the number of files that held each carrier."""
-    return carrier_state(landing_tables(spark, sf_dir), run_date)
+    return carrier_state(landing_tables(spark, sf_dir, silver_root), run_date)
 
 
-def latest_inventory_position(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def latest_inventory_position(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Current stock per warehouse and product from the most recent snapshot reporting it."""
-    return inventory_position(landing_tables(spark, sf_dir), run_date).drop("category")
+    return inventory_position(landing_tables(spark, sf_dir, silver_root), run_date).drop("category")

@@ -28,8 +28,16 @@ def feed_input(landing: Landing, feed: str) -> DataFrame:
 
 
 def silver_rows(landing: Landing, feed: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Cleaned (silver) rows of one feed for a run on ``run_date``."""
-    return FEEDS[feed].clean(feed_input(landing, feed), run_date)
+    """Cleaned (silver) rows of one feed for a run on ``run_date``.
+
+    When the landing names a silver folder, the written table is read instead
+    (rows keep the load date and batch id of the run that wrote them).
+    """
+    cleaned = FEEDS[feed].clean(feed_input(landing, feed), run_date)
+    if landing.silver_root is None:
+        return cleaned
+    spark = landing.files.sparkSession
+    return read_silver(spark, landing.silver_root, feed, cleaned.schema)
 
 
 def _load(

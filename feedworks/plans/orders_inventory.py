@@ -20,9 +20,14 @@ def _cancelled():
     return F.count_if(code_key("order_status") == CANCELLED)
 
 
-def daily_order_intake(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def daily_order_intake(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Current orders and order value per order date and unified currency code."""
-    o = order_state(landing_tables(spark, sf_dir), run_date).where(F.col("order_date").isNotNull())
+    o = order_state(landing_tables(spark, sf_dir, silver_root), run_date).where(F.col("order_date").isNotNull())
     return o.groupBy("order_date", code_key("currency").alias("currency_code")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total_amount").alias("amount"),
@@ -30,19 +35,29 @@ def daily_order_intake(spark: SparkSession, sf_dir: str, run_date: _dt.date = DE
     )
 
 
-def order_mix(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def order_mix(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Current orders by status and priority exactly as delivered, with each pair's share.
 
     The share divides by the sum over the aggregated pairs (a handful of rows).
     """
-    o = order_state(landing_tables(spark, sf_dir), run_date)
+    o = order_state(landing_tables(spark, sf_dir, silver_root), run_date)
     mix = o.groupBy("order_status", "priority").agg(F.count(F.lit(1)).alias("orders"))
     return mix.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
 
 
-def customer_order_summary(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def customer_order_summary(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Per customer: orders, value, first and last order date and cancellations."""
-    o = order_state(landing_tables(spark, sf_dir), run_date).where(F.col("customer_id").isNotNull())
+    o = order_state(landing_tables(spark, sf_dir, silver_root), run_date).where(F.col("customer_id").isNotNull())
     return o.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total_amount").alias("amount"),
@@ -52,18 +67,28 @@ def customer_order_summary(spark: SparkSession, sf_dir: str, run_date: _dt.date
     )
 
 
-def reorder_candidates(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def reorder_candidates(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Current positions at or below their reorder point, with the shortfall."""
-    p = inventory_position(landing_tables(spark, sf_dir), run_date).where(F.col("is_below_reorder"))
+    p = inventory_position(landing_tables(spark, sf_dir, silver_root), run_date).where(F.col("is_below_reorder"))
     return p.select(
         "warehouse_id", "product_id", "snapshot_date", "final_quantity_available", "reorder_point",
         (F.col("reorder_point") - F.col("final_quantity_available")).alias("shortfall"),
     )
 
 
-def stock_status_counts(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def stock_status_counts(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Per snapshot file: rows by stock status and by reorder flag."""
-    rows = silver_rows(landing_tables(spark, sf_dir), "inventory", run_date)
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "inventory", run_date)
     st = F.col("quantity_status")
     return rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -74,9 +99,14 @@ def stock_status_counts(spark: SparkSession, sf_dir: str, run_date: _dt.date = D
     )
 
 
-def inventory_value_by_warehouse(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def inventory_value_by_warehouse(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Stock value and units on hand per warehouse and snapshot date."""
-    rows = silver_rows(landing_tables(spark, sf_dir), "inventory", run_date)
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "inventory", run_date)
     return rows.groupBy("warehouse_id", "snapshot_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("calculated_inventory_value").alias("valued_rows"),
@@ -85,9 +115,14 @@ def inventory_value_by_warehouse(spark: SparkSession, sf_dir: str, run_date: _dt
     )
 
 
-def inventory_value_by_category(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def inventory_value_by_category(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Current stock value per category, labels unified for case and surrounding spaces."""
-    p = inventory_position(landing_tables(spark, sf_dir), run_date)
+    p = inventory_position(landing_tables(spark, sf_dir, silver_root), run_date)
     return p.groupBy(label_key("category").alias("category_key")).agg(
         F.count(F.lit(1)).alias("positions"),
         F.sum("calculated_inventory_value").alias("stock_value"),
@@ -96,14 +131,15 @@ def inventory_value_by_category(spark: SparkSession, sf_dir: str, run_date: _dt.
 
 
 def stock_change_between_snapshots(
-    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE
+    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """On-hand change per warehouse and product from one snapshot date to the next.
 
     One row per (warehouse, product, date) is kept first (latest file wins), so the
     window sorts at most one row per snapshot date within each pair.
     """
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     rows = with_file_time(silver_rows(landing, "inventory", run_date), landing.files).where(
         F.col("warehouse_id").isNotNull() & F.col("product_id").isNotNull() & F.col("snapshot_date").isNotNull()
     )
@@ -121,9 +157,14 @@ def stock_change_between_snapshots(
     ).withColumn("change", F.col("quantity_on_hand") - F.col("previous_on_hand"))
 
 
-def availability_mismatch(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def availability_mismatch(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Per snapshot file: rows whose reported availability disagrees with on hand minus reserved."""
-    rows = silver_rows(landing_tables(spark, sf_dir), "inventory", run_date)
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "inventory", run_date)
     rep, calc = F.col("quantity_available"), F.col("calculated_quantity_available")
     mismatch = rep.isNotNull() & calc.isNotNull() & (rep != calc)
     return rows.groupBy("source_file").agg(
@@ -135,9 +176,14 @@ def availability_mismatch(spark: SparkSession, sf_dir: str, run_date: _dt.date =
     )
 
 
-def warehouse_capacity_use(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def warehouse_capacity_use(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Units on hand in current positions per warehouse against its stated capacity."""
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     pos = (
         inventory_position(landing, run_date)
         .groupBy("warehouse_id")

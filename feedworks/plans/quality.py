@@ -14,9 +14,14 @@ from feedworks.plans.loads import DEFAULT_RUN_DATE, feed_input, silver_rows
 from feedworks.sources.landing import landing_tables
 
 
-def silver_volume_by_batch(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def silver_volume_by_batch(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Silver rows and files per feed and batch id."""
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     out = None
     for name in FEEDS:
         part = silver_rows(landing, name, run_date).select(F.lit(name).alias("feed"), "batch_id", SOURCE_FILE)
@@ -26,13 +31,17 @@ def silver_volume_by_batch(spark: SparkSession, sf_dir: str, run_date: _dt.date
     )
 
 
-def column_null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def column_null_profile(
+    spark: SparkSession,
+    sf_dir: str,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Per feed and input column: kept rows, NULLs after blank-to-NULL, and blanks among them.
 
     One aggregate per feed computes every column's counts in a single pass over
     the kept rows; the per-column rows come from unpivoting that one-row result.
     """
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     out = None
     for name in FEEDS:
         kept = dedupe_rows(drop_empty_rows(feed_input(landing, name)))
@@ -59,7 +68,12 @@ def column_null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
-def cross_file_repeats(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def cross_file_repeats(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Per feed: kept rows whose data also arrived in another file (resends, overlaps).
 
     One window over the data columns, sorted by file, sees every copy of a row:
@@ -67,7 +81,7 @@ def cross_file_repeats(spark: SparkSession, sf_dir: str, run_date: _dt.date = DE
     partition holds the copies of one row, which per-file de-duplication bounds
     by the number of files carrying it.
     """
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     out = None
     for name in FEEDS:
         rows = silver_rows(landing, name, run_date)
@@ -88,9 +102,14 @@ def cross_file_repeats(spark: SparkSession, sf_dir: str, run_date: _dt.date = DE
     return out
 
 
-def phone_quality(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def phone_quality(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """How usable normalised warehouse and supplier phones are."""
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     out = None
     for source, feed in (("warehouse", "warehouse"), ("supplier", "supplier")):
         rows = silver_rows(landing, feed, run_date)
@@ -106,9 +125,14 @@ def phone_quality(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT
     return out
 
 
-def payment_terms_parse(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def payment_terms_parse(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Each distinct payment-terms text with its parsed payment days and supplier rows."""
-    rows = silver_rows(landing_tables(spark, sf_dir), "supplier", run_date)
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "supplier", run_date)
     return rows.groupBy("payment_terms").agg(
         F.max("payment_due").alias("payment_due"), F.count(F.lit(1)).alias("suppliers")
     )

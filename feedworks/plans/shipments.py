@@ -27,9 +27,14 @@ def _sum0(col):
     return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
 
 
-def shipment_delivery_summary(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def shipment_delivery_summary(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Lines, units lost in transit and delivered value per delay flag and delivery status."""
-    rows = silver_rows(landing_tables(spark, sf_dir), "shipment", run_date)
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "shipment", run_date)
     return rows.groupBy("is_delayed", "delivery_status").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("lost_in_transit").cast("bigint").alias("lost_units"),
@@ -37,9 +42,14 @@ def shipment_delivery_summary(spark: SparkSession, sf_dir: str, run_date: _dt.da
     )
 
 
-def carrier_on_time(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def carrier_on_time(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """On-time, late and early counts and the on-time rate per carrier."""
-    s = shipment_state(landing_tables(spark, sf_dir), run_date)
+    s = shipment_state(landing_tables(spark, sf_dir, silver_root), run_date)
     both = F.col("actual_delivery").isNotNull() & F.col("expected_delivery").isNotNull()
     agg = s.groupBy("carrier_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -51,9 +61,14 @@ def carrier_on_time(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAU
     return agg.withColumn("on_time_rate", _ratio(F.col("on_time"), F.col("delivered")))
 
 
-def carrier_transit_loss(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def carrier_transit_loss(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Units lost (and over-delivered) in transit per carrier and ship month."""
-    s = shipment_state(landing_tables(spark, sf_dir), run_date).where(F.col("ship_date").isNotNull())
+    s = shipment_state(landing_tables(spark, sf_dir, silver_root), run_date).where(F.col("ship_date").isNotNull())
     lost = F.col("lost_in_transit")
     return s.groupBy("carrier_id", F.date_format("ship_date", "yyyy-MM").alias("ship_month")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -73,14 +88,24 @@ def _fill_rate(s: DataFrame) -> DataFrame:
     return agg.withColumn("fill_rate", _ratio(F.col("delivered_units"), F.col("ordered_units")))
 
 
-def supplier_fill_rate(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def supplier_fill_rate(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Units ordered versus delivered and the share of fully delivered lines per supplier."""
-    return _fill_rate(shipment_state(landing_tables(spark, sf_dir), run_date))
+    return _fill_rate(shipment_state(landing_tables(spark, sf_dir, silver_root), run_date))
 
 
-def supplier_scorecard(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def supplier_scorecard(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Supplier master with payment days, delivered lines, late share and fill rate."""
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     master = (
         silver_rows(landing, "supplier", run_date)
         .where(F.col("supplier_id").isNotNull())
@@ -107,27 +132,37 @@ def supplier_scorecard(spark: SparkSession, sf_dir: str, run_date: _dt.date = DE
     )
 
 
-def _delays(spark, sf_dir, run_date):
-    s = shipment_state(landing_tables(spark, sf_dir), run_date)
+def _delays(spark, sf_dir, run_date, silver_root=None):
+    s = shipment_state(landing_tables(spark, sf_dir, silver_root), run_date)
     return s.where(F.col("expected_delivery").isNotNull() & F.col("actual_delivery").isNotNull()).withColumn(
         "delay_days", F.datediff("actual_delivery", "expected_delivery")
     )
 
 
-def delay_days_distribution(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def delay_days_distribution(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Histogram of delivery delay in days with each value's share.
 
     The share's denominator is the sum of the per-value counts, taken over the
     already aggregated histogram (one row per distinct delay), never over lines.
     """
-    hist = _delays(spark, sf_dir, run_date).groupBy("delay_days").agg(F.count(F.lit(1)).alias("lines"))
+    hist = _delays(spark, sf_dir, run_date, silver_root).groupBy("delay_days").agg(F.count(F.lit(1)).alias("lines"))
     total = F.sum("lines").over(Window.partitionBy())
     return hist.withColumn("share", F.col("lines") / total)
 
 
-def late_rate_by_weekday(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def late_rate_by_weekday(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Share of late deliveries by ISO weekday of shipping (1 = Monday)."""
-    s = shipment_state(landing_tables(spark, sf_dir), run_date).where(
+    s = shipment_state(landing_tables(spark, sf_dir, silver_root), run_date).where(
         F.col("ship_date").isNotNull()
         & F.col("expected_delivery").isNotNull()
         & F.col("actual_delivery").isNotNull()
@@ -139,9 +174,14 @@ def late_rate_by_weekday(spark: SparkSession, sf_dir: str, run_date: _dt.date =
     return agg.withColumn("late_rate", F.col("late_lines") / F.col("lines"))
 
 
-def monthly_delivered_value(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def monthly_delivered_value(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Delivered value and units per warehouse and delivery month."""
-    s = shipment_state(landing_tables(spark, sf_dir), run_date).where(F.col("actual_delivery").isNotNull())
+    s = shipment_state(landing_tables(spark, sf_dir, silver_root), run_date).where(F.col("actual_delivery").isNotNull())
     return s.groupBy("warehouse_id", F.date_format("actual_delivery", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
         _sum0("quantity_delivered").alias("delivered_units"),
@@ -150,10 +190,11 @@ def monthly_delivered_value(spark: SparkSession, sf_dir: str, run_date: _dt.date
 
 
 def top_products_by_value(
-    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE, k: int = 20
+    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE, k: int = 20,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """The k products with the greatest delivered value (ties: smaller product id first)."""
-    s = shipment_state(landing_tables(spark, sf_dir), run_date).where(F.col("product_id").isNotNull())
+    s = shipment_state(landing_tables(spark, sf_dir, silver_root), run_date).where(F.col("product_id").isNotNull())
     per = s.groupBy("product_id").agg(
         F.sum("effective_delivered_value").alias("delivered_value"), F.count(F.lit(1)).alias("lines")
     ).where(F.col("delivered_value").isNotNull())
@@ -162,13 +203,18 @@ def top_products_by_value(
     return top.select(rank.cast("int").alias("rank"), "product_id", "delivered_value", "lines")
 
 
-def order_delivery_rollup(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def order_delivery_rollup(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Per current order: lines, units, undelivered lines and days to the last delivery.
 
     Shipment lines are aggregated per order before the join, so the join sees one
     row per order on both sides whatever the number of lines.
     """
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     per_order = shipment_state(landing, run_date).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         _sum0("quantity_ordered").alias("ordered_units"),
@@ -193,10 +239,11 @@ def order_delivery_rollup(spark: SparkSession, sf_dir: str, run_date: _dt.date =
 
 
 def supplier_lead_time_adherence(
-    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE
+    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """Share of each supplier's delivered lines that arrived within its stated lead time."""
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     lead = (
         silver_rows(landing, "supplier", run_date)
         .where(F.col("supplier_id").isNotNull() & F.col("lead_time_days").isNotNull())
@@ -225,11 +272,12 @@ def supplier_lead_time_adherence(
 
 
 def in_transit_aging(
-    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE, as_of: _dt.date | None = None
+    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE, as_of: _dt.date | None = None,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """Undelivered shipments per carrier by how far past their expected date they are."""
     as_of = as_of or run_date
-    s = shipment_state(landing_tables(spark, sf_dir), run_date).where(
+    s = shipment_state(landing_tables(spark, sf_dir, silver_root), run_date).where(
         F.col("actual_delivery").isNull() & F.col("expected_delivery").isNotNull()
     )
     overdue = F.datediff(F.lit(as_of), F.col("expected_delivery"))
@@ -245,10 +293,11 @@ def in_transit_aging(
 
 
 def late_arriving_rows(
-    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE, lag_days: int = 31
+    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE, lag_days: int = 31,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """Per shipment file: rows reported more than ``lag_days`` after they shipped."""
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     times = landing.files.select(F.col("file_name").alias("source_file"), F.to_date("modified_at").alias("file_date"))
     rows = silver_rows(landing, "shipment", run_date).join(times, "source_file")
     lag = F.datediff("file_date", "ship_date")
@@ -259,9 +308,14 @@ def late_arriving_rows(
     )
 
 
-def unit_price_failures(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def unit_price_failures(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Per shipment file: present price texts that are not numbers."""
-    rows = silver_rows(landing_tables(spark, sf_dir), "shipment", run_date).where(
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "shipment", run_date).where(
         F.col("unit_price").isNotNull() & F.col("unit_price_clean").isNull()
     )
     return rows.groupBy("source_file").agg(
@@ -271,13 +325,18 @@ def unit_price_failures(spark: SparkSession, sf_dir: str, run_date: _dt.date = D
     )
 
 
-def referential_integrity(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def referential_integrity(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Per relation: shipment rows whose id matches no master or companion row.
 
     Each side is reduced to its distinct ids, and shipment ids are reduced to
     (relation, id, rows) before the anti-join, so the join input is one row per id.
     """
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     ship = silver_rows(landing, "shipment", run_date)
     relations = [
         ("carrier", "carrier_id", "carriers", "carrier_id"),
@@ -316,9 +375,14 @@ def referential_integrity(spark: SparkSession, sf_dir: str, run_date: _dt.date =
     )
 
 
-def inactive_partner_usage(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def inactive_partner_usage(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Shipments handled by carriers or warehouses the current master data marks inactive."""
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     ship = silver_rows(landing, "shipment", run_date)
     out = None
     for kind, feed, col in (("carrier", "carriers", "carrier_id"), ("warehouse", "warehouse", "warehouse_id")):
@@ -336,13 +400,18 @@ def inactive_partner_usage(spark: SparkSession, sf_dir: str, run_date: _dt.date
     return out
 
 
-def days_of_cover(spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def days_of_cover(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+) -> DataFrame:
     """Days current stock lasts at the outbound rate of the 28 days up to each snapshot.
 
     Shipments are first summed per (warehouse, product, ship day), which bounds
     the rows per pair by the number of days, then range-joined to the position.
     """
-    landing = landing_tables(spark, sf_dir)
+    landing = landing_tables(spark, sf_dir, silver_root)
     pos = inventory_position(landing, run_date).where(F.col("snapshot_date").isNotNull()).select(
         "warehouse_id", "product_id", "snapshot_date", "final_quantity_available"
     )

@@ -16,10 +16,11 @@ MIN_PHONE_DIGITS = 7
 
 
 def supplier_duplicate_clusters(
-    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE
+    spark: SparkSession, sf_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
 ) -> DataFrame:
     """Supplier ids grouped into firms linked by a shared usable phone or normalised name."""
-    rows = silver_rows(landing_tables(spark, sf_dir), "supplier", run_date).where(
+    rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "supplier", run_date).where(
         F.col("supplier_id").isNotNull()
     )
     phone_keys = rows.where(digit_count("phone") >= MIN_PHONE_DIGITS).select(

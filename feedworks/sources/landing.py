@@ -38,6 +38,9 @@ class Landing:
 
     files: DataFrame
     feeds: Mapping[str, DataFrame]
+    # When set, reports read the silver tables written there instead of cleaning
+    # the raw rows again (column and partition pruning then reach the scan).
+    silver_root: str | None = None
 
     def rows(self, feed: str) -> DataFrame:
         return self.feeds[feed]
@@ -48,12 +51,19 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def landing_tables(
-    spark: SparkSession, folder: str, feeds: Mapping[str, FeedSpec] = FEEDS
+    spark: SparkSession,
+    folder: str,
+    silver_root: str | None = None,
+    feeds: Mapping[str, FeedSpec] = FEEDS,
 ) -> Landing:
-    """Open a bronze folder of landing tables (lazy; nothing is read yet)."""
+    """Open a bronze folder of landing tables (lazy; nothing is read yet).
+
+    With ``silver_root``, silver rows are read from the tables written there.
+    """
     return Landing(
         files=_table(spark, folder, "land_files"),
         feeds={name: _table(spark, folder, spec.table) for name, spec in feeds.items()},
+        silver_root=silver_root,
     )
 
 
