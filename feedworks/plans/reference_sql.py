@@ -576,6 +576,14 @@ WHERE p.snapshot_date IS NOT NULL
 GROUP BY p.warehouse_id, p.product_id, p.snapshot_date, p.final_quantity_available
 """
 
+LOAD_LATENCY_SQL = """
+SELECT f.feed, count(*) AS files,
+  avg(date_diff('day', CAST(f.modified_at AS DATE), l.processed_date)) AS mean_days,
+  max(date_diff('day', CAST(f.modified_at AS DATE), l.processed_date)) AS max_days
+FROM files f JOIN ingest_ledger l ON l.file_name = f.file_name AND l.layer = 'raw' AND l.status = 'SUCCESS'
+WHERE f.feed IS NOT NULL GROUP BY f.feed
+"""
+
 QUERY_SQL = {
     "load_carriers": LOAD_CARRIERS_SQL,
     "load_warehouses": LOAD_WAREHOUSES_SQL,
@@ -630,6 +638,7 @@ QUERY_SQL = {
     "column_null_profile": COLUMN_NULL_PROFILE_SQL,
     "inactive_partner_usage": INACTIVE_PARTNER_USAGE_SQL,
     "days_of_cover": DAYS_OF_COVER_SQL,
+    "load_latency": LOAD_LATENCY_SQL,
 }
 
 
