@@ -133,7 +133,7 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         spark.read.text(list(paths))
         .where(F.col("_metadata.file_block_start") == 0)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            url_decoded_name(F.col("_metadata.file_path")).alias("path"),
             F.monotonically_increasing_id().alias("pos"),
             F.col("value"),
         )
