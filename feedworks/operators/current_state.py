@@ -49,11 +49,6 @@ def latest_by_key(
     )
 
 
-def file_order(rows_with_time: DataFrame) -> list[Column]:
-    """Latest file first: greatest listing time, then greatest file name."""
-    return [F.col("file_modified_at"), F.col(SOURCE_FILE)]
-
-
 def upsert_current(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge a batch of current rows into a keyed state table: replace matches, insert new keys."""
     cond = [current[k] == updates[k] for k in keys]

@@ -33,9 +33,6 @@ from feedworks.sources.silver import fresh_dir, read_silver, save_batch
 
 log = logging.getLogger(__name__)
 
-OUTCOME_COLUMNS = ("file_name", "feed", "status", "raw_count", "clean_count", "error")
-
-
 def missing_note(missing: str) -> F.Column:
     return F.concat(F.lit("missing required columns: "), F.array_join(F.col(missing), ", "))
 
