@@ -584,6 +584,25 @@ FROM files f JOIN ingest_ledger l ON l.file_name = f.file_name AND l.layer = 'ra
 WHERE f.feed IS NOT NULL GROUP BY f.feed
 """
 
+HEADER_DRIFT_SQL = """
+SELECT file_name, feed,
+  list_sort(list_distinct(list_filter(mine, lambda x: NOT list_contains(theirs, x)))) AS extra_columns,
+  list_sort(list_distinct(list_filter(theirs, lambda x: NOT list_contains(mine, x)))) AS missing_columns,
+  list_filter(mine, lambda x: list_contains(theirs, x)) <> list_filter(theirs, lambda x: list_contains(mine, x))
+    AS reordered,
+  has_bom
+FROM (
+  SELECT r.file_name, r.feed, r.has_bom, string_split(r.header, ',') AS mine, string_split(f.ref_header, ',') AS theirs
+  FROM (SELECT file_name, feed, starts_with(header_line, chr(65279)) AS has_bom,
+               CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2) ELSE header_line END AS header
+        FROM files WHERE feed IS NOT NULL AND header_line IS NOT NULL) r
+  JOIN (SELECT feed, arg_min(header, (-n, header)) AS ref_header FROM (
+          SELECT feed, CASE WHEN starts_with(header_line, chr(65279)) THEN substr(header_line, 2)
+                            ELSE header_line END AS header, count(*) AS n
+          FROM files WHERE feed IS NOT NULL AND header_line IS NOT NULL GROUP BY ALL) GROUP BY feed) f
+  USING (feed))
+"""
+
 QUERY_SQL = {
     "load_carriers": LOAD_CARRIERS_SQL,
     "load_warehouses": LOAD_WAREHOUSES_SQL,
@@ -639,6 +658,7 @@ QUERY_SQL = {
     "inactive_partner_usage": INACTIVE_PARTNER_USAGE_SQL,
     "days_of_cover": DAYS_OF_COVER_SQL,
     "load_latency": LOAD_LATENCY_SQL,
+    "header_drift": HEADER_DRIFT_SQL,
 }
 
 
