@@ -43,6 +43,22 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     fs.setTimes(p, int(epoch_millis), -1)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by ``write_text``."""
+    fs, p, jvm = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a header-only file)."""
     fs, p, _ = _fs(spark, path)

@@ -1,45 +1,103 @@
-"""Tables rewritten once per streaming micro-batch, committed as versions keyed by batch id.
+"""Keyed tables updated once per streaming micro-batch, committed as versions keyed by batch id.
+
+Rows are split into buckets by a bucket expression over the key (a hash of the
+key by default). A micro-batch reads, merges and rewrites only the buckets its
+rows touch; every other bucket stays where an earlier version wrote it. Each
+version folder holds the buckets that version rewrote, and a small manifest
+(one line per bucket: the version holding its current rows) commits the
+version. Work per batch therefore grows with the batch, not with the whole
+state, and the manifest's size is bounded by the bucket count.
 
 A micro-batch that fails after writing is replayed by Structured Streaming with
-the same batch id. Writing each batch's result to its own version folder, and
-treating an existing complete version as already applied, makes the merge
-exactly-once: a replay either finds its version done or rebuilds it from the
-version before it. Readers take the highest complete version.
+the same batch id. A replay finds its manifest committed and does nothing, or
+rewrites its own version folder from the versions before it, so the merge is
+applied exactly once. Readers take the highest committed manifest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedworks.sources import fs
 
+BUCKET = "bucket"
+_MANIFESTS = "_manifest"
+
+
+def hash_buckets(keys: Sequence[str], count: int) -> Column:
+    """Bucket of a row: a 64-bit hash of its key columns modulo ``count``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(count)).cast("int")
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, bucket: Column):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.bucket = bucket
 
     def _path(self, version: int) -> str:
         return f"{self.root}/b{version:012d}"
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/{_MANIFESTS}/b{version:012d}.json"
+
+    def _done_path(self, version: int) -> str:
+        return f"{self.root}/{_MANIFESTS}/b{version:012d}.done"
+
     def _complete(self) -> list[int]:
         out = []
-        for name in fs.list_names(self.spark, self.root):
-            if name.startswith("b") and name[1:].isdigit() and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[1:]))
+        for name in fs.list_names(self.spark, f"{self.root}/{_MANIFESTS}"):
+            if name.startswith("b") and name.endswith(".done") and name[1:-5].isdigit():
+                out.append(int(name[1:-5]))
         return sorted(out)
 
     def has(self, version: int) -> bool:
-        return version in self._complete()
+        return fs.exists(self.spark, self._done_path(version))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Highest complete version (below ``before`` when given), or an empty table."""
+    def manifest(self, before: int | None = None) -> dict[int, int]:
+        """Bucket to version for the highest committed version (below ``before`` when given)."""
         versions = [v for v in self._complete() if before is None or v < before]
         if not versions:
+            return {}
+        text = fs.read_text(self.spark, self._manifest_path(versions[-1]))
+        return {int(b): int(v) for b, v in json.loads(text).items()}
+
+    def touched(self, rows: DataFrame) -> set[int]:
+        """Buckets that ``rows`` fall into (at most the bucket count of small integers)."""
+        return {r[0] for r in rows.select(self.bucket.alias(BUCKET)).distinct().collect()}
+
+    def read(self, before: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """Current rows (of the given buckets only, when given), or an empty table."""
+        current = self.manifest(before)
+        wanted = current.keys() if buckets is None else set(buckets) & current.keys()
+        paths = [f"{self._path(current[b])}/{BUCKET}={b}" for b in sorted(wanted)]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(self.schema.fieldNames()).write.mode("overwrite").parquet(self._path(version))
+    def write(self, df: DataFrame, version: int, buckets: Iterable[int]) -> None:
+        """Commit ``df`` as the new rows of ``buckets``; other buckets keep their rows."""
+        buckets = set(buckets)
+        (
+            df.select(*self.schema.fieldNames(), self.bucket.alias(BUCKET))
+            .sortWithinPartitions(BUCKET)
+            .write.mode("overwrite")
+            .partitionBy(BUCKET)
+            .parquet(self._path(version))
+        )
+        written = {
+            int(name.split("=", 1)[1])
+            for name in fs.list_names(self.spark, self._path(version))
+            if name.startswith(f"{BUCKET}=")
+        }
+        current = {b: v for b, v in self.manifest(before=version).items() if b not in buckets}
+        current.update({b: version for b in written})
+        text = json.dumps({str(b): v for b, v in sorted(current.items())})
+        fs.write_text(self.spark, self._manifest_path(version), text)
+        fs.write_text(self.spark, self._done_path(version), "")

@@ -1,0 +1,94 @@
+"""Bucketed versioned tables: a version rewrites only the buckets it touches."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from feedworks.functions.columns import DELAYED_YES
+from feedworks.sources import fs
+from feedworks.sources.silver import fresh_dir
+from feedworks.sources.versioned import BUCKET, VersionedTable, hash_buckets
+from feedworks.streaming.state import DailyVolumeHandler, daily_volume_table
+
+SCHEMA = "k bigint, v bigint"
+
+
+def _table(spark):
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL(SCHEMA)
+    return VersionedTable(spark, fresh_dir(spark, "versioned"), schema, hash_buckets(["k"], 8))
+
+
+def _apply(table, spark, rows, version):
+    """Add ``rows`` to the table's per-key sums as ``version``."""
+    fresh = spark.createDataFrame(rows, SCHEMA)
+    touched = table.touched(fresh)
+    merged = table.read(before=version, buckets=touched).unionByName(fresh).groupBy("k").agg(
+        F.sum("v").cast("bigint").alias("v")
+    )
+    table.write(merged, version, touched)
+    return touched
+
+
+def _as_dict(df):
+    return {r["k"]: r["v"] for r in df.collect()}
+
+
+def test_later_version_rewrites_only_touched_buckets(spark):
+    table = _table(spark)
+    _apply(table, spark, [(k, 1) for k in range(100)], 0)
+    touched = _apply(table, spark, [(3, 10), (3, 5), (None, 7)], 1)
+
+    expected = {k: 1 for k in range(100)}
+    expected[3] = 16
+    expected[None] = 7
+    assert _as_dict(table.read()) == expected
+    assert _as_dict(table.read(before=1)) == {k: 1 for k in range(100)}
+
+    rewritten = {n for n in fs.list_names(spark, f"{table.root}/b{1:012d}") if n.startswith(f"{BUCKET}=")}
+    assert rewritten == {f"{BUCKET}={b}" for b in touched}
+    assert len(touched) < 8
+    assert set(table.manifest().values()) == {0, 1}
+
+
+def test_replayed_version_is_rebuilt_from_the_one_before(spark):
+    table = _table(spark)
+    _apply(table, spark, [(1, 1), (2, 2)], 0)
+    _apply(table, spark, [(1, 100)], 1)
+    # A replay of version 1 (as after a crash before the next batch) gives the same rows.
+    _apply(table, spark, [(1, 100)], 1)
+    assert _as_dict(table.read()) == {1: 101, 2: 2}
+
+
+def test_empty_table_reads_as_no_rows(spark):
+    table = _table(spark)
+    assert table.read().count() == 0
+    assert table.manifest() == {}
+
+
+def _volume_rows(spark, rows):
+    return spark.createDataFrame(
+        rows, "carrier_id bigint, ship_day string, quantity_shipped int, is_delayed string"
+    ).select("carrier_id", F.to_date("ship_day").alias("ship_date"), "quantity_shipped", "is_delayed")
+
+
+def test_daily_volume_late_rows_touch_only_their_month(spark):
+    table = daily_volume_table(spark, fresh_dir(spark, "daily-volume"))
+    handler = DailyVolumeHandler(table)
+    first = _volume_rows(
+        spark, [(1, "2024-01-05", 3, DELAYED_YES), (1, "2024-02-05", 4, "N"), (2, "2024-03-01", None, "N")]
+    )
+    handler(spark, first, 0)
+    late = _volume_rows(spark, [(1, "2024-01-05", 2, "N")])
+    handler(spark, late, 1)
+    # The same batch id again (a replay) is already applied and changes nothing.
+    handler(spark, late, 1)
+
+    rows = {(r["carrier_id"], str(r["ship_date"])): tuple(r)[2:] for r in table.read().collect()}
+    assert rows == {
+        (1, "2024-01-05"): (2, 5, 1),
+        (1, "2024-02-05"): (1, 4, 0),
+        (2, "2024-03-01"): (1, 0, 0),
+    }
+    assert table.manifest() == {202401: 1, 202402: 0, 202403: 0}
