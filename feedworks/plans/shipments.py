@@ -335,6 +335,8 @@ def referential_integrity(
 
     Each side is reduced to its distinct ids, and shipment ids are reduced to
     (relation, id, rows) before the anti-join, so the join input is one row per id.
+    The shipment rows are cleaned once and each row is exploded into its five
+    (relation, id) pairs, so one scan and one de-duplication serve every relation.
     """
     landing = landing_tables(spark, sf_dir, silver_root)
     ship = silver_rows(landing, "shipment", run_date)
@@ -345,11 +347,10 @@ def referential_integrity(
         ("order", "order_id", "orders", "order_id"),
         ("product", "product_id", "inventory", "product_id"),
     ]
-    ids = None
+    pairs = F.array(*[F.struct(F.lit(rel).alias("relation"), F.col(col).alias("id")) for rel, col, _, _ in relations])
+    ids = ship.select(F.explode(pairs).alias("pair")).select("pair.relation", "pair.id")
     known = None
     for rel, col, feed, other_col in relations:
-        part = ship.select(F.lit(rel).alias("relation"), F.col(col).alias("id"))
-        ids = part if ids is None else ids.unionByName(part)
         # Cleaning never changes which ids a feed holds (it only drops empty rows and
         # repeats, and nulls blank strings), so the id set comes from the loadable rows
         # without the whole-row de-duplication.
