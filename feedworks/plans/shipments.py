@@ -382,23 +382,32 @@ def inactive_partner_usage(
     run_date: _dt.date = DEFAULT_RUN_DATE,
     silver_root: str | None = None,
 ) -> DataFrame:
-    """Shipments handled by carriers or warehouses the current master data marks inactive."""
+    """Shipments handled by carriers or warehouses the current master data marks inactive.
+
+    The shipment rows are cleaned once and each row is exploded into its
+    (kind, partner) pairs, so one scan and one aggregation serve both kinds.
+    """
     landing = landing_tables(spark, sf_dir, silver_root)
     ship = silver_rows(landing, "shipment", run_date)
-    out = None
-    for kind, feed, col in (("carrier", "carriers", "carrier_id"), ("warehouse", "warehouse", "warehouse_id")):
-        inactive = partner_activity(landing, feed, col, run_date).where("inactive").select(
-            F.col(col).alias("partner_id")
+    partners = (("carrier", "carriers", "carrier_id"), ("warehouse", "warehouse", "warehouse_id"))
+    inactive = None
+    for kind, feed, col in partners:
+        part = partner_activity(landing, feed, col, run_date).where("inactive").select(
+            F.lit(kind).alias("kind"), F.col(col).alias("partner_id")
         )
-        used = ship.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("partner_id")).agg(
+        inactive = part if inactive is None else inactive.unionByName(part)
+    pairs = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("partner_id")) for kind, _, col in partners])
+    used = (
+        ship.select(F.explode(pairs).alias("pair"), "effective_delivered_value")
+        .select("pair.kind", "pair.partner_id", "effective_delivered_value")
+        .where(F.col("partner_id").isNotNull())
+        .groupBy("kind", "partner_id")
+        .agg(
             F.count(F.lit(1)).alias("shipments"),
             F.sum("effective_delivered_value").alias("delivered_value"),
         )
-        part = used.join(inactive, "partner_id").select(
-            F.lit(kind).alias("kind"), "partner_id", "shipments", "delivered_value"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    )
+    return used.join(inactive, ["kind", "partner_id"]).select("kind", "partner_id", "shipments", "delivered_value")
 
 
 def days_of_cover(
