@@ -33,7 +33,7 @@ FEATURES = 4
 ROUNDS = 2
 #: Most learners that work at a time; each one's weights take about 3 MB.
 LEARNERS = 256
-BATCH = 4096
+BATCH = 2048
 RATE = 0.3
 FREQUENT_WORDS = 1 << 17
 STEP_WORDS = 1 << 17
@@ -128,24 +128,29 @@ def word_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def word_classes(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each suffix, and per class the log10 of its words plus its vocabulary plus one.
+def word_classes(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class of each suffix, log10 of each class' words plus vocabulary plus one, and log of its words.
 
     The most frequent suffixes have a class each; the others share one.
     """
     rows = counts.groupBy("suffix").agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).collect()
     rows = sorted(rows, key=lambda r: (r["suffix"] != END_SUFFIX, -r["uses"], r["suffix"]))
-    classes, sizes = np.full(END_SUFFIX + 1, CLASSES - 1), np.ones(CLASSES)
+    classes, sizes, uses = np.full(END_SUFFIX + 1, CLASSES - 1), np.ones(CLASSES), np.ones(CLASSES)
     for i, r in enumerate(rows):
         classes[r["suffix"]] = min(i, CLASSES - 1)
         sizes[classes[r["suffix"]]] += r["uses"] + r["words"]
-    return classes, np.log10(sizes)
+        uses[classes[r["suffix"]]] += r["uses"]
+    return classes, np.log10(sizes), np.log(uses)
 
 
-def train(docs: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """Weights of the class model after ``ROUNDS`` rounds, each over its own share of ``docs(doc_id, text)``."""
+def train(docs: DataFrame, classes: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Weights of the class model after ``ROUNDS`` rounds, each over its own share of ``docs(doc_id, text)``.
+
+    Training starts from ``usual``, the classes' scores without any context.
+    """
     context = docs.sparkSession.sparkContext
     weights = np.zeros((FEATURES * FEATURE_ROWS + 1, CLASSES), np.float32)
+    weights[-1] = usual
     for number in range(ROUNDS):
         shared = context.broadcast((weights, classes))
 
@@ -187,9 +192,9 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     known = training.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     counts = word_counts(known)
     total = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    classes, sizes = word_classes(counts)
+    classes, sizes, usual = word_classes(counts)
     top = counts.orderBy(F.desc("uses"), "hash").limit(FREQUENT_WORDS).toPandas().sort_values("hash")
-    table = (train(known, classes), classes, sizes, top["hash"].to_numpy(np.int64), np.log10(top["uses"].to_numpy(np.float64) + 1))
+    table = (train(known, classes, usual), classes, sizes, top["hash"].to_numpy(np.int64), np.log10(top["uses"].to_numpy(np.float64) + 1))
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,9 +1,9 @@
 """Quality rules for documents: counts of odd text, and closeness to trusted text.
 
-The verdict compares two multinomial models over hashed words: one of trusted
-documents, one of the whole corpus. A document's score is the mean log-likelihood
-ratio per word, so length does not matter, and every document is judged by the same fixed
-threshold. Everything is DataFrame functions.
+The verdict compares two multinomial models over hashed n-grams, the two characters
+that end each word: one of trusted documents, one of the whole corpus. A document's
+score is the mean log-likelihood ratio per word, so length does not matter, and every
+document is judged by the same fixed threshold. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.common import WHITE_SPACE, read_table, stored
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 12
 #: Trusted documents used for the target model, chosen by the hash of their id.
 TRUSTED_ROWS = 20_000
 #: Lowest mean log-likelihood ratio per word that is kept.
-THRESHOLD = -0.1
+THRESHOLD = -0.6
 MIN_WORDS = 20
 #: A document fails if more than this percentage of its words lies in repeated windows.
 MAX_REPEAT_PERCENT = 30
@@ -29,8 +29,9 @@ ZERO, STEPS = 64, 10
 SYMBOLS = "[#*$%&|<>]"
 
 
-def _bucket(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+def _bucket(word: Column) -> Column:
+    """Bucket of the word's last two characters."""
+    return F.xxhash64(F.substring(word, -2, 2)).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def trusted_ids(labels: DataFrame, limit: int = TRUSTED_ROWS) -> DataFrame:
@@ -42,7 +43,7 @@ def trusted_ids(labels: DataFrame, limit: int = TRUSTED_ROWS) -> DataFrame:
 def word_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> bytes:
     """Per bucket, the log of trusted to corpus probability, in ``STEPS`` of one around ``ZERO``.
 
-    Probabilities are add-one smoothed. ``trusted`` holds at most ``TRUSTED_ROWS`` ids,
+    Probabilities are add-one smoothed over the buckets in use. ``trusted`` holds at most ``TRUSTED_ROWS`` ids,
     hence the broadcast. There are ``BUCKETS`` bytes whatever the size of the corpus;
     they are all ``ZERO`` if no trusted document has a word.
     """
@@ -52,14 +53,14 @@ def word_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
         .join(F.broadcast(marked), F.col("_id") == F.col("_trusted"), "left")
         .select(F.col("_trusted").isNotNull().cast("long").alias("trusted"), F.explode(F.split("_text", WHITE_SPACE)).alias("word"))
         .where("word != ''")
-        .select("trusted", _bucket(F.xxhash64("word")).alias("bucket"))
+        .select("trusted", _bucket(F.col("word")).alias("bucket"))
     )
     counted = hashed.groupBy("bucket").agg(F.count("*").alias("corpus"), F.sum("trusted").alias("target"))
     rows = counted.collect()
     corpus, target = sum(r["corpus"] for r in rows), sum(r["target"] for r in rows)
     levels = bytearray([ZERO]) * BUCKETS
     if target:
-        usual = math.log((target + BUCKETS) / (corpus + BUCKETS))
+        usual = math.log((target + len(rows)) / (corpus + len(rows)))
         for r in rows:
             ratio = math.log((r["target"] + 1) / (r["corpus"] + 1)) - usual
             levels[r["bucket"]] = min(127, max(1, round(ratio * STEPS) + ZERO))
@@ -97,13 +98,18 @@ def assess(docs: DataFrame, weights: bytes, id_col: str = "doc_id", text_col: st
             (F.length("text") - F.size("pieces") + 1).cast("long").alias("word_chars"),
             F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             F.filter(F.split("text", "\n"), has_word).alias("lines"),
-            F.transform(F.filter("pieces", lambda w: w != ""), lambda w: F.xxhash64(w)).alias("words"),
+            F.filter("pieces", lambda w: w != "").alias("pieces"),
+        )
+        .select(
+            "doc_id", "word_chars", "n_symbols", "lines",
+            F.transform("pieces", lambda w: F.xxhash64(w)).alias("words"),
+            F.aggregate("pieces", F.lit(0), lambda a, w: a + level(w)).alias("total"),
         )
         .select(
             "doc_id", "word_chars", "n_symbols", "words",
             F.size("words").cast("long").alias("n_words"),
             _repeats("lines").cast("long").alias("n_dup_lines"),
-            F.aggregate("words", F.lit(0), lambda a, w: a + level(w)).alias("total"),
+            "total",
             _windows("words", 3).alias("triples"),
         )
         # A repeated window of eight words repeats six triples; few texts get past this.
