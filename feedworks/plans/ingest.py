@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from feedworks.operators.catalog import file_catalog
 from feedworks.operators.feeds import FEEDS, FeedSpec
-from feedworks.operators.hygiene import SOURCE_FILE, quoted
+from feedworks.operators.hygiene import SOURCE_FILE, drop_empty_rows, quoted
 from feedworks.operators.profile import file_profile, profile_files
-from feedworks.plans.loads import DEFAULT_RUN_DATE, feed_input
+from feedworks.plans.loads import DEFAULT_RUN_DATE, feed_input, silver_rows
 from feedworks.sources import ledger as lg
 from feedworks.sources.landing import Landing, csv_listing, landing_tables, ledger_table
-from feedworks.sources.silver import fresh_dir, read_silver, save_batch
+from feedworks.sources.silver import empty_partitions, fresh_dir, read_silver, save_batch
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +65,12 @@ def feed_rows_of(landing: Landing, catalog: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def _files_without_rows(landing: Landing, catalog: DataFrame, feed: str) -> DataFrame:
+    """Loadable files of which cleaning leaves nothing, such as those with a header only."""
+    filled = drop_empty_rows(landing.rows(feed)).select(SOURCE_FILE)
+    return _loadable(catalog, feed).join(filled, SOURCE_FILE, "left_anti")
+
+
 def planned_outcomes(
     landing: Landing, ledger: DataFrame, feeds: Mapping[str, FeedSpec] = FEEDS
 ) -> DataFrame:
@@ -148,6 +155,7 @@ def run_incremental_load(
         schemas[name] = rows.schema
         try:
             save_batch(rows, silver_root, name)
+            empty_partitions(_files_without_rows(landing, catalog, name), rows.schema, silver_root, name)
         except Exception as exc:  # a bad feed must not stop the others
             log.warning("feed %s failed to load, retrying its files one by one: %s", name, exc)
             write_errors.update(_load_files_singly(landing, catalog, name, spec, silver_root, run_date))
@@ -182,8 +190,8 @@ def run_incremental_load(
     entries = lg.ledger_entries(outcomes, run_date)
 
     # Freeze this run's outcomes before the ledger commit reads them.
-    outcome_path = f"{work_dir.rstrip('/')}/outcomes-{run_date:%Y%m%d}"
-    entries.write.mode("overwrite").parquet(outcome_path)
+    outcome_path = f"{work_dir.rstrip('/')}/outcomes-{run_date:%Y%m%d}-{uuid.uuid4().hex[:12]}"
+    entries.write.parquet(outcome_path)
     entries = spark.read.schema(lg.LEDGER_SCHEMA).parquet(outcome_path)
     version = store.upsert(entries)
 
@@ -274,7 +282,7 @@ def resume_interrupted_load(
     run_incremental_load(
         spark, landing, store, silver_root, retry_date, f"{root}/retry", raise_on_failure=False
     )
-    return read_silver(spark, silver_root, "shipment").select(
+    return silver_rows(landing_tables(spark, sf_dir, silver_root), "shipment", retry_date).select(
         "shipment_id", "source_file", "is_delayed", "delivery_status",
         "effective_delivered_value", "lost_in_transit", "load_date", "batch_id",
     )

@@ -1,9 +1,9 @@
 """Silver loads: each feed's landing rows cleaned into its silver table.
 
 ``silver_rows`` is the building block every report uses. The ``load_*``
-functions are the per-feed entry points; given ``silver_root`` they also write
-the feed's silver table (one Parquet table per feed partitioned by
-``source_file``, replacing only the loaded files' partitions).
+functions are the per-feed entry points: they write the feed's silver table (one
+Parquet table per feed partitioned by ``source_file``, replacing only the loaded
+files' partitions) under ``silver_root``, by default a new work folder.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedworks.operators.catalog import loadable_files
 from feedworks.operators.feeds import FEEDS
 from feedworks.sources.landing import Landing, landing_tables
-from feedworks.sources.silver import read_silver, save_batch
+from feedworks.sources.silver import fresh_dir, read_silver, save_batch
 
 # Run date used when a caller does not pass one (the day after the last file of the period).
 DEFAULT_RUN_DATE = _dt.date(2024, 7, 3)
@@ -44,8 +44,7 @@ def _load(
     spark: SparkSession, sf_dir: str, feed: str, run_date: _dt.date, silver_root: str | None
 ) -> DataFrame:
     rows = silver_rows(landing_tables(spark, sf_dir), feed, run_date)
-    if silver_root is None:
-        return rows
+    silver_root = silver_root or fresh_dir(spark, "silver")
     save_batch(rows, silver_root, feed)
     return read_silver(spark, silver_root, feed, rows.schema)
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.columns import digit_count, is_blank
 from feedworks.operators.feeds import FEEDS
-from feedworks.operators.hygiene import SOURCE_FILE, dedupe_rows, drop_empty_rows, quoted
+from feedworks.operators.hygiene import SOURCE_FILE, basic_clean, dedupe_rows, drop_empty_rows, quoted
 from feedworks.plans.loads import DEFAULT_RUN_DATE, feed_input, silver_rows
 from feedworks.sources.landing import landing_tables
 
@@ -76,27 +76,25 @@ def cross_file_repeats(
 ) -> DataFrame:
     """Per feed: kept rows whose data also arrived in another file (resends, overlaps).
 
-    One window over the data columns, sorted by file, sees every copy of a row:
-    it counts the group's distinct files and marks the group's first row. A window
-    partition holds the copies of one row, which per-file de-duplication bounds
-    by the number of files carrying it.
+    Rows are compared by the columns as delivered, with blanks as NULL, so it needs the
+    landing rows even where silver tables exist: those hold derived flags and phones.
+    A group's copies are bounded by the number of files, as each file keeps one.
     """
     landing = landing_tables(spark, sf_dir, silver_root)
     out = None
     for name in FEEDS:
-        rows = silver_rows(landing, name, run_date)
-        data = [quoted(c) for c in feed_input(landing, name).columns if c != SOURCE_FILE]
-        ordered = Window.partitionBy(*data).orderBy(SOURCE_FILE)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        flagged = rows.select(
-            SOURCE_FILE,
-            F.size(F.collect_set(SOURCE_FILE).over(whole)).alias("files"),
-            F.row_number().over(ordered).alias("rn"),
-        ).where(F.col("files") >= 2)
-        part = flagged.agg(
-            F.count_if(F.col("rn") == 1).alias("repeated_groups"),
-            F.count(F.lit(1)).alias("repeated_rows"),
-            F.count_distinct(SOURCE_FILE).alias("files_involved"),
+        rows = basic_clean(feed_input(landing, name))
+        data = [quoted(c) for c in rows.columns if c != SOURCE_FILE]
+        groups = (
+            rows.groupBy(*data)
+            .agg(F.count(F.lit(1)).alias("copies"), F.collect_set(SOURCE_FILE).alias("files"))
+            .where(F.size("files") >= 2)
+            .select("copies", F.posexplode("files").alias("nth", "file"))
+        )
+        part = groups.agg(
+            F.count_if(F.col("nth") == 0).alias("repeated_groups"),
+            F.coalesce(F.sum(F.when(F.col("nth") == 0, F.col("copies"))), F.lit(0)).alias("repeated_rows"),
+            F.count_distinct("file").alias("files_involved"),
         ).select(F.lit(name).alias("feed"), "*")
         out = part if out is None else out.unionByName(part)
     return out

@@ -366,13 +366,14 @@ def referential_integrity(
     nulls = per_id.groupBy("relation").agg(
         F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_ids")
     )
-    out = nulls.join(orphan_stats, "relation", "left")
+    names = spark.createDataFrame([(rel,) for rel, *_ in relations], "relation string")
+    out = names.join(nulls, "relation", "left").join(orphan_stats, "relation", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "relation",
         F.coalesce(F.col("orphan_rows"), zero).alias("orphan_rows"),
         F.coalesce(F.col("orphan_ids"), zero).alias("orphan_ids"),
-        "null_ids",
+        F.coalesce(F.col("null_ids"), zero).alias("null_ids"),
     )
 
 

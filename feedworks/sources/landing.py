@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,9 @@ from feedworks.functions.columns import url_decoded_name
 from feedworks.operators.feeds import FEEDS, FeedSpec
 from feedworks.operators.hygiene import SOURCE_FILE
 
+#: Column of texts that did not fit their column's type.
+REJECTED = "rejected"
+
 @dataclass(frozen=True)
 class Landing:
     """A landing zone: its file listing and the raw rows of each feed."""
@@ -112,7 +115,6 @@ def _csv_reader(spark: SparkSession):
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
         .option("escape", '"')
     )
 
@@ -203,16 +205,28 @@ def header_names_of(header_line: str | None) -> list[str]:
     return header_line.removeprefix("\ufeff").split(",")
 
 
+def _fitted(text: Column, kind: T.DataType) -> Column:
+    """``text`` as a value of ``kind``, or NULL; '4.0' is a whole number, only yyyy-MM-dd a date."""
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.DateType):
+        return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast(kind))
+    if isinstance(kind, T.IntegralType):
+        return F.regexp_replace(text, r"^\s*([+-]?\d+)\.0*\s*$", "$1").try_cast(kind)
+    return text.try_cast(kind)
+
+
 def read_feed_files(
     spark: SparkSession, files: Sequence[tuple[str, str]], spec: FeedSpec
 ) -> DataFrame:
     """Rows of one feed's CSV files, whatever the column order of each file's header.
 
     ``files`` holds (path, header_line) pairs. Files sharing a header are read in
-    one scan with a schema in that header's order (declared types for the feed's
-    columns, strings for others), so columns are matched by name, not position.
+    one scan in that header's order, so columns are matched by name, not position.
     The result has the feed's declared columns in declared order (a column a
-    header lacks is NULL) plus ``source_file``.
+    header lacks is NULL), every other column as text, ``rejected`` and
+    ``source_file``. Text that doesn't fit its column's type leaves NULL there and
+    stands in ``rejected`` as ``column=text``; that is NULL where everything fits.
     """
     declared = {f.name: f.dataType for f in spec.schema.fields}
     groups: dict[str, list[str]] = {}
@@ -223,18 +237,26 @@ def read_feed_files(
         names = header_names_of(header)
         if not names:
             continue
-        schema = T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         df = read_raw_csv(spark, paths, schema=schema, enforce=True)
+        texts = {n: F.col(f"`{n}`") for n in names}
+        misfits = [
+            F.when(texts[n].isNotNull() & _fitted(texts[n], t).isNull(), F.concat(F.lit(f"{n}="), texts[n]))
+            for n, t in sorted(declared.items())
+            if n in texts
+        ]
+        rejected = F.array_compact(F.array(*misfits)) if misfits else F.array().cast("array<string>")
         part = df.select(
-            *[
-                (F.col(f"`{n}`") if n in names else F.lit(None)).cast(t).alias(n)
-                for n, t in declared.items()
-            ],
+            *[(_fitted(texts[n], t) if n in texts else F.lit(None).cast(t)).alias(n) for n, t in declared.items()],
+            *[texts[n] for n in names if n not in declared and n != REJECTED],
+            F.when(F.size(rejected) > 0, rejected).alias(REJECTED),
             SOURCE_FILE,
         )
-        out = part if out is None else out.unionByName(part)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     if out is None:
-        empty = T.StructType(list(spec.schema.fields) + [T.StructField(SOURCE_FILE, T.StringType())])
+        empty = T.StructType(
+            [*spec.schema.fields, T.StructField(REJECTED, T.ArrayType(T.StringType())), T.StructField(SOURCE_FILE, T.StringType())]
+        )
         out = spark.createDataFrame([], empty)
     return out
 

@@ -119,13 +119,13 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.seed = seed
 
+    def _numbers(self) -> list[int]:
+        """Numbers of all version folders, those of interrupted commits included."""
+        names = fs.list_names(self.spark, self.root)
+        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+
     def _versions(self) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit():
-                if fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    out.append(int(name[1:]))
-        return sorted(out)
+        return [n for n in self._numbers() if fs.exists(self.spark, f"{self.root}/v{n:06d}/_SUCCESS")]
 
     def current_version(self) -> int:
         versions = self._versions()
@@ -140,8 +140,11 @@ class LedgerStore:
         return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def commit(self, ledger: DataFrame) -> int:
-        """Write ``ledger`` whole as the next version; returns the new version number."""
-        version = self.current_version() + 1
+        """Write ``ledger`` whole as the next version; returns the new version number.
+
+        A folder that an interrupted commit left behind keeps its number and is never read.
+        """
+        version = max(self._numbers(), default=0) + 1
         conform(ledger).write.mode("errorifexists").parquet(f"{self.root}/v{version:06d}")
         return version
 

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedworks.operators.hygiene import SOURCE_FILE
@@ -38,6 +39,18 @@ def save_batch(df: DataFrame, root: str, table: str) -> str:
     return path
 
 
+def empty_partitions(files: DataFrame, schema: T.StructType, root: str, table: str) -> None:
+    """Replace the silver rows of ``files(source_file)`` by nothing.
+
+    Dynamic overwrite only touches partitions that receive a row, so each of these
+    gets one without a load date, which ``read_silver`` leaves out.
+    """
+    columns = [
+        F.col(SOURCE_FILE) if f.name == SOURCE_FILE else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields
+    ]
+    save_batch(files.select(columns), root, table)
+
+
 def read_silver(
     spark: SparkSession, root: str, table: str, schema: T.StructType | None = None
 ) -> DataFrame:
@@ -53,6 +66,8 @@ def read_silver(
         return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(path)
+    if "load_date" in df.columns:
+        df = df.where(F.col("load_date").isNotNull())
     return df if schema is None else df.select(schema.fieldNames())
 
 

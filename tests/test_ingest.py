@@ -50,7 +50,7 @@ def test_rerun_touches_only_unfinished_files(spark, small_dir):
     work = _work(spark)
     second = {r.file_name: r for r in ingest.ingest_rerun(spark, small_dir, RUN, work_dir=work).collect()}
     store = lg.LedgerStore(spark, f"{work}/ledger")
-    first_outcomes = spark.read.parquet(f"{work}/first/outcomes-{RUN:%Y%m%d}")
+    first_outcomes = spark.read.parquet(f"{work}/first/outcomes-{RUN:%Y%m%d}-*")
     first = {r.file_name: r for r in first_outcomes.collect()}
     assert set(second) == {n for n, r in first.items() if r.status != "SUCCESS"}
     for n, r in second.items():
