@@ -78,14 +78,15 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return names, np.log(uses / uses.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def mixtures(texts: list[str | None], model: np.ndarray) -> np.ndarray:
-    """Share of each language in each text; zero for dropped languages and texts without words."""
-    shares = np.zeros((len(texts), len(model)))
+def mixtures(texts: list[str | None], table: np.ndarray) -> np.ndarray:
+    """Share of each language in each text, from ``table`` with a row per bucket; zero for dropped languages and texts without words."""
+    languages = table.shape[1]
+    shares = np.zeros((len(texts), languages))
     buckets, begins, owner = hashed_ngrams(texts)
     if not len(buckets):
         return shares
     words = np.flatnonzero(begins)
-    likely = np.add.reduceat(model.T[buckets], words, axis=0).astype(np.float64)
+    likely = np.add.reduceat(table[buckets], words, axis=0).astype(np.float64)
     peak = likely.max(axis=1)
     likely = np.exp(likely - peak[:, None])
     present, first, size = np.unique(owner[words], return_index=True, return_counts=True)
@@ -101,10 +102,10 @@ def mixtures(texts: list[str | None], model: np.ndarray) -> np.ndarray:
         fitted = np.log((likely * share[which]).sum(axis=1) + 1e-300)
         return share, np.add.reduceat(fitted, first)
 
-    allowed = np.ones((len(present), len(model)))
+    allowed = np.ones((len(present), languages))
     share, fitted = fit(allowed)
     penalty = np.log(size + 1)
-    for _ in range(len(model) - 1):
+    for _ in range(languages - 1):
         fewer = allowed.copy()
         fewer[np.arange(len(present)), np.where(allowed > 0, share, np.inf).argmin(axis=1)] = 0
         fewer[fewer.sum(axis=1) == 0] = allowed[fewer.sum(axis=1) == 0]
@@ -124,7 +125,8 @@ def identify_languages(docs: DataFrame, names: list[str], model: np.ndarray, id_
     language of the document to its share. A text that is null or has no letters is
     ``und`` with score 0; the first name in order wins a tie.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # One row per bucket, so that looking up an n-gram reads one place in memory.
+    shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(model.T))
 
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
