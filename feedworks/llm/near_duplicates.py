@@ -99,7 +99,7 @@ def trie_links(values: np.ndarray, split: int, first_bits: int, max_bits: int) -
             stack += [(bit, nodes[:half]), (bit, nodes[half:])]
             continue
         a0, a1, b0, b1 = nodes.T
-        # Skip what is known to be connected: two nodes of one fingerprint each, or few of them, are compared outright.
+        # Where few fingerprints are left below two nodes, those are compared outright.
         sizes = (a1 - a0) * (b1 - b0)
         small = (sizes <= 16) | (bit < 0)
         if small.any():
