@@ -94,4 +94,4 @@ def test_repeats_across_files_compare_delivered_values(spark, small_dir, tmp_pat
         return made.select(*[(F.col(f.name) if f.name in made.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema])
 
     found = {r["feed"]: tuple(r)[1:] for r in quality.cross_file_repeats(spark, _tables(spark, small_dir, tmp_path, carriers=carriers)).collect()}
-    assert found["carriers"] in ((1, 2, 2), (0, 0, 0))
+    assert found["carriers"] == (1, 2, 2)
