@@ -94,6 +94,8 @@ def trie_links(values: np.ndarray, split: int, first_bits: int, max_bits: int) -
     stack = [(63, np.array([start], dtype=np.int64))]
     while stack:
         bit, nodes = stack.pop()
+        if not len(nodes):
+            continue
         if len(nodes) > SLICE:
             half = len(nodes) // 2
             stack += [(bit, nodes[:half]), (bit, nodes[half:])]

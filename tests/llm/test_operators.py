@@ -129,6 +129,27 @@ def test_trie_links_equal_brute_force(split_bit):
     assert np.array_equal(reachable[labels], reachable)
 
 
+def test_trie_links_of_distant_nodes_are_none():
+    near, far = np.arange(40, dtype=np.uint64), np.arange(40, dtype=np.uint64) + np.uint64(0xFFFF << 48)
+    labels = near_duplicates.trie_links(np.concatenate([near, far]), 40, 2, 4)
+    assert np.array_equal(labels, np.arange(80))
+
+
+def test_links_across_many_nodes_equal_brute_force(monkeypatch, spark):
+    monkeypatch.setattr(near_duplicates, "NODE_SIZE", 16)
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**64, 60, dtype=np.uint64)
+    flips = [sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 7), replace=False)) for _ in range(700)]
+    values = np.unique(np.concatenate([base, rng.choice(base, 700) ^ np.array(flips, np.uint64)]))
+    pairs = np.array([(i, j) for i in range(len(values)) for j in range(i) if int(values[i] ^ values[j]).bit_count() <= 4])
+    expected = near_duplicates._labels(len(values), *pairs.T)
+    place = {int(v): i for i, v in enumerate(values.view(np.int64))}
+    frame = spark.createDataFrame([(v,) for v in place], "fp long")
+    links = near_duplicates.fingerprint_links(frame, 4).collect()
+    found = near_duplicates._labels(len(values), *np.array([(place[r["node"]], place[r["key"]]) for r in links]).T)
+    assert np.array_equal(found, expected)
+
+
 def test_shingle_hash_known_values():
     assert near_duplicates.simhash(None) == near_duplicates.simhash(" \n") == 0
     assert near_duplicates.simhash("A b") == near_duplicates.simhash("a  B")
