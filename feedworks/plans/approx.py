@@ -17,6 +17,7 @@ from feedworks.operators.hygiene import SOURCE_FILE, quoted
 from feedworks.plans.current import shipment_state
 from feedworks.plans.loads import DEFAULT_RUN_DATE, silver_rows
 from feedworks.sources.landing import landing_tables
+from feedworks.sources.silver import work_root
 
 # log2 of HyperLogLog buckets: 2^14 buckets give about 0.8 % relative standard error;
 # below a few thousand distinct values the sketch keeps exact coupons.
@@ -71,15 +72,17 @@ def approx_heavy_products(
     """Products shipping at least ``min_share`` of all units.
 
     Units are summed per product with map-side combining, which is exact and
-    holds one counter per product per task; the grand total is one number
-    computed from the same rows. Exact sums meet any error bound a counting
+    holds one counter per product per task; the grand total is the sum of the
+    stored product totals, so the shipment rows are read once. Exact sums meet any error bound a counting
     sketch would promise, without its false positives.
     """
     rows = silver_rows(landing_tables(spark, sf_dir, silver_root), "shipment", run_date).where(
         F.col("product_id").isNotNull() & F.col("quantity_shipped").isNotNull()
     )
     per_product = rows.groupBy("product_id").agg(F.sum("quantity_shipped").cast("bigint").alias("units_estimate"))
-    total = rows.agg(F.sum("quantity_shipped").cast("bigint")).first()[0] or 0
+    work_root(spark)
+    per_product = per_product.checkpoint()
+    total = per_product.agg(F.sum("units_estimate")).first()[0] or 0
     if total <= 0:
         return per_product.where(F.lit(False)).select(
             "product_id", "units_estimate", F.lit(None).cast("double").alias("share_estimate")

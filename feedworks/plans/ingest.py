@@ -19,12 +19,13 @@ import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.operators.catalog import file_catalog
-from feedworks.operators.feeds import FEEDS, FeedSpec
+from feedworks.operators.feeds import FEEDS, FeedSpec, route_feed
 from feedworks.operators.hygiene import SOURCE_FILE, drop_empty_rows, quoted
 from feedworks.operators.profile import file_profile, profile_files
 from feedworks.plans.loads import DEFAULT_RUN_DATE, feed_input, silver_rows
@@ -327,6 +328,32 @@ def cleaning_loss_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def recorded_count_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of each loaded file now, against the counts its ledger entry recorded.
+
+    The clean count stands in the entry's note; it is NULL where the note has another form.
+    """
+    landing = landing_tables(spark, sf_dir)
+    noted = F.regexp_extract("notes", r"^raw file count: [0-9]+, clean file count: ([0-9]+)\z", 1)
+    recorded = (
+        ledger_table(spark, sf_dir)
+        .where((F.col("layer") == "raw") & (F.col("status") == lg.SUCCESS))
+        .join(landing.files.select("file_name"), "file_name", "left_semi")
+        .select(
+            "file_name", route_feed("file_name").alias("feed"), F.col("raw_count").cast("bigint").alias("recorded_raw"),
+            noted.try_cast("bigint").alias("recorded_clean"),
+        )
+        .where(F.col("feed").isNotNull())
+    )
+    profiles = reduce(DataFrame.unionByName, [file_profile(landing.rows(name)) for name in FEEDS])
+    return profile_files(recorded, profiles).select(
+        "file_name", "feed", "recorded_raw", "recorded_clean",
+        F.col("raw_rows").alias("current_raw"), F.col("clean_rows").alias("current_clean"),
+        (F.col("raw_rows") - F.col("recorded_raw")).alias("raw_change"),
+        (F.col("clean_rows") - F.col("recorded_clean")).alias("clean_change"),
+    )
+
+
 def file_counts(landing: Landing, feeds: Mapping[str, FeedSpec] = FEEDS) -> DataFrame:
     """Profiles of every routed file whose header passes, zeros for files without rows."""
     cat = file_catalog(landing.files, feeds).where(F.col("valid"))

@@ -542,6 +542,59 @@ CLEANING_LOSS_BY_FILE_SQL = " UNION ALL ".join(
 FROM loadable l WHERE l.feed = '{f}'"""
     for f in FEED_COLUMNS
 )
+SHIPMENT_FACT_SQL = f"""
+SELECT s.shipment_id, s.order_id, s.line_no, o.customer_id, o.order_date, s.product_id, s.supplier_id,
+  p.supplier_name, s.carrier_id, c.carrier_name, s.warehouse_id, w.warehouse_name, s.ship_date, s.actual_delivery,
+  s.quantity_delivered, s.is_delayed, s.delivery_status, s.effective_delivered_value
+FROM shipment_state s
+LEFT JOIN order_state o ON s.order_id = o.order_id
+LEFT JOIN ({CARRIER_MASTER_CURRENT_SQL}) c ON s.carrier_id = c.carrier_id
+LEFT JOIN (SELECT supplier_id, max(supplier_name) AS supplier_name FROM silver_supplier GROUP BY 1) p
+  ON s.supplier_id = p.supplier_id
+LEFT JOIN (SELECT warehouse_id, max(warehouse_name) AS warehouse_name FROM silver_warehouse GROUP BY 1) w
+  ON s.warehouse_id = w.warehouse_id
+"""
+PRODUCT_ABC_CLASSES_SQL = """
+SELECT product_id, CAST(value AS DOUBLE) AS delivered_value, value_rank,
+  CASE WHEN value <= 0 THEN 'C' WHEN before * 100 < total * 80 THEN 'A' WHEN before * 100 < total * 95 THEN 'B' ELSE 'C' END
+    AS class
+FROM (
+  SELECT *, row_number() OVER (ORDER BY value DESC, product_id) AS value_rank,
+    sum(greatest(value, 0)) OVER () AS total,
+    coalesce(sum(greatest(value, 0)) OVER (ORDER BY value DESC, product_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM (SELECT product_id, sum(coalesce(CAST(effective_delivered_value AS DECIMAL(20, 2)), 0)) AS value
+        FROM shipment_state WHERE product_id IS NOT NULL GROUP BY product_id))
+"""
+ORDER_STATUS_HISTORY_SQL = """
+SELECT order_id, status, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from, first_file) AS valid_to,
+  first_file, reports
+FROM (
+  SELECT order_id, run, any_value(status) AS status, min(fm) AS valid_from, arg_min(source_file, (fm, source_file)) AS first_file,
+    count(*) AS reports
+  FROM (
+    SELECT *, sum(starts) OVER (PARTITION BY order_id ORDER BY fm, source_file) AS run FROM (
+      SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(status) OVER w IS NOT DISTINCT FROM status THEN 0 ELSE 1 END AS starts
+      FROM (SELECT order_id, source_file, any_value(fm) AS fm, upper(trim(max(order_status), ' ')) AS status
+            FROM order_t GROUP BY order_id, source_file)
+      WINDOW w AS (PARTITION BY order_id ORDER BY fm, source_file)))
+  GROUP BY order_id, run)
+"""
+RECORDED_COUNT_CHECK_SQL = (
+    "SELECT *, current_raw - recorded_raw AS raw_change, current_clean - recorded_clean AS clean_change FROM ("
+    + " UNION ALL ".join(
+        f"""SELECT l.file_name, f.feed, CAST(l.raw_count AS BIGINT) AS recorded_raw,
+  CASE WHEN regexp_full_match(l.notes, 'raw file count: [0-9]+, clean file count: [0-9]+')
+    THEN TRY_CAST(regexp_extract(l.notes, '[0-9]+$') AS BIGINT) END AS recorded_clean,
+  (SELECT count(*) FROM {FEED_TABLES[f]} r WHERE r.source_file = l.file_name) AS current_raw,
+  (SELECT count(*) FROM (SELECT DISTINCT {', '.join(FEED_COLUMNS[f])}, source_file FROM {FEED_TABLES[f]}
+     WHERE NOT ({' AND '.join(f'{c} IS NULL' for c in FEED_COLUMNS[f])})) k WHERE k.source_file = l.file_name) AS current_clean
+FROM ingest_ledger l JOIN files f ON l.file_name = f.file_name
+WHERE l.layer = 'raw' AND l.status = 'SUCCESS' AND f.feed = '{f}'"""
+        for f in FEED_COLUMNS
+    )
+    + ")"
+)
 COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{f}' AS feed, '{c}' AS column_name, count(*) AS clean_rows,
   count(*) FILTER (WHERE {c} IS NULL{f" OR trim({c}, ' ') = ''" if c in FEED_STRINGS[f] else ''}) AS null_values,
@@ -659,6 +712,10 @@ QUERY_SQL = {
     "days_of_cover": DAYS_OF_COVER_SQL,
     "load_latency": LOAD_LATENCY_SQL,
     "header_drift": HEADER_DRIFT_SQL,
+    "shipment_fact": SHIPMENT_FACT_SQL,
+    "product_abc_classes": PRODUCT_ABC_CLASSES_SQL,
+    "order_status_history": ORDER_STATUS_HISTORY_SQL,
+    "recorded_count_check": RECORDED_COUNT_CHECK_SQL,
 }
 
 

@@ -143,6 +143,18 @@ def test_delay_model_ranks_late_shipments(spark, mid_dir):
     assert auc >= 0.60
 
 
+def test_saved_delay_model_scores_all_open_shipments_alike(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "model")
+    models.shipment_delay_model(spark, small_dir, model_dir=folder)
+    first = models.in_transit_late_risk(spark, small_dir, model_dir=folder).collect()
+    again = models.in_transit_late_risk(spark, small_dir, model_dir=folder).collect()
+    assert sorted(first) == sorted(again)
+    state = shipment_state(landing_tables(spark, small_dir))
+    under_way = state.where("actual_delivery is null and ship_date is not null and expected_delivery is not null")
+    assert sorted(r["shipment_id"] for r in first) == sorted(r["shipment_id"] for r in under_way.collect())
+    assert all(0 <= r["late_probability"] <= 1 for r in first)
+
+
 def test_transit_model_beats_the_mean(spark, mid_dir):
     predicted = models.transit_time_model(spark, mid_dir)
     state = shipment_state(landing_tables(spark, mid_dir)).where(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedworks.operators.feeds import FEEDS
@@ -11,6 +13,7 @@ from feedworks.plans import ingest, quality, shipments
 from feedworks.sources import ledger as lg
 from feedworks.sources.landing import Landing, landing_csv
 from feedworks.sources.silver import read_silver
+from feedworks.streaming.feed_stream import FeedStream
 
 DAY = dt.date(2024, 7, 3)
 HEADER = ",".join(f.name for f in FEEDS["orders"].schema.fields)
@@ -95,3 +98,24 @@ def test_repeats_across_files_compare_delivered_values(spark, small_dir, tmp_pat
 
     found = {r["feed"]: tuple(r)[1:] for r in quality.cross_file_repeats(spark, _tables(spark, small_dir, tmp_path, carriers=carriers)).collect()}
     assert found["carriers"] == (1, 2, 2)
+
+
+def test_handler_that_failed_sees_its_batch_again_before_archiving(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "orders_ams_20240201.csv").write_text(f"{HEADER}\n1,2,2024-02-01\n3,4,2024-02-01\n")
+    seen = []
+
+    def handler(session, rows, batch_id):
+        seen.append(rows.count())
+        if len(seen) == 1:
+            raise RuntimeError("made-up failure")
+
+    paths = {k: str(tmp_path / k) for k in ("silver_root", "ledger_root", "checkpoint_dir", "archive_dir")}
+    stream = FeedStream(feed="orders", landing_dir=str(landing), run_date=DAY, handlers=[handler], **paths)
+    with pytest.raises(StreamingQueryException):
+        stream.run(spark)
+    assert len(list(landing.glob("*.csv"))) == 1
+    stream.run(spark)
+    assert seen == [2, 2] and not list(landing.glob("*.csv"))
+    assert len(list((tmp_path / "archive_dir").rglob("*.csv"))) == 1
