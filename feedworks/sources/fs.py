@@ -30,6 +30,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, str, int, int]]:
+    """``(name, path, size, modification time in ms)`` of the files in ``folder`` that match ``pattern``."""
+    fs, p, jvm = _fs(spark, folder)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(p, pattern)) or []
+    return [
+        (st.getPath().getName(), st.getPath().toString(), st.getLen(), st.getModificationTime()) for st in found if st.isFile()
+    ]
+
+
 def move(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst`` (creating the parent folder); False when it did not move."""
     fs, sp, jvm = _fs(spark, src)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from feedworks.functions.columns import url_decoded_name
 from feedworks.operators.feeds import FEEDS, FeedSpec
 from feedworks.operators.hygiene import SOURCE_FILE
+from feedworks.sources import fs
 
 #: Column of texts that did not fit their column's type.
 REJECTED = "rejected"
@@ -81,8 +82,13 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     Uses the ``binaryFile`` source for the listing, so only file metadata is
     read; the header line comes from the first line of each file's first split.
-    Not recursive and case-sensitive. Zero-byte files get a NULL header.
+    Not recursive and case-sensitive. Zero-byte files get a NULL header, and so do
+    names starting with '_' or '.': Spark's file sources hide those, so they are
+    listed through the file system. No feed has such names.
     """
+    hidden = spark.createDataFrame(
+        fs.matching_files(spark, landing_dir, "[_.]*.csv"), "file_name string, path string, size_bytes long, millis long"
+    ).select("file_name", "path", "size_bytes", F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"))
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.csv")
@@ -107,7 +113,7 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min_by("value", "pos").alias("header_line"))
     )
-    return listing.join(headers, "file_name", "left")
+    return listing.unionByName(hidden).join(headers, "file_name", "left")
 
 
 def _csv_reader(spark: SparkSession):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedworks.operators.feeds import FEEDS
 from feedworks.plans import ingest, quality, shipments
 from feedworks.sources import ledger as lg
-from feedworks.sources.landing import Landing, landing_csv
+from feedworks.sources.landing import Landing, landing_csv, list_landing_files
 from feedworks.sources.silver import read_silver
 from feedworks.streaming.feed_stream import FeedStream
 
@@ -31,6 +31,17 @@ def test_csv_load_loses_no_value_and_no_column(spark, tmp_path):
     assert rows[6]["rejected"] is None and rows[6]["order_date"] == dt.date(2024, 2, 1) and rows[6]["total_amount"] == 7.5
 
 
+def test_listing_holds_names_that_spark_hides(spark, tmp_path):
+    names = ["_inventory_snapshot_nor00.csv", "orders_ams_20240201.csv"]
+    for name in [*names, "_notes.txt"]:
+        (tmp_path / name).write_text(HEADER + "\n1,2\n")
+    listed = {r["file_name"]: r for r in list_landing_files(spark, str(tmp_path)).collect()}
+    assert sorted(listed) == names
+    hidden, plain = listed[names[0]], listed[names[1]]
+    assert hidden["size_bytes"] == plain["size_bytes"] and abs(hidden["modified_at"] - plain["modified_at"]).seconds < 60
+    assert hidden["path"].startswith("file:/") and plain["header_line"] == HEADER
+
+
 def test_large_csv_file_is_read_in_parts(spark, tmp_path):
     (tmp_path / "orders_ams_20240201.csv").write_text(HEADER + "\n" + "1,2,2024-02-01\n" * 60_000)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
