@@ -245,6 +245,17 @@ def test_quality_counts_and_verdict(spark, docs, rows, empty):
     assert quality.assess_corpus(empty, labels.limit(0)).count() == 0
 
 
+def test_quality_tells_junk_by_its_words(spark):
+    # Made-up junk: its words end like those of good text, only the words themselves differ.
+    rng = random.Random(8)
+    good = [w + "en" for w in sentence(rng, 300, "ka lo mi ru te")]
+    junk = [w + "en" for w in sentence(rng, 300, "sa no pi du ve")]
+    made = [(i, " ".join(rng.choices(junk if i % 4 == 0 else good, k=80))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 != 0), 0) for i in range(0, 400, 2)], "doc_id long, quality int, toxic int")
+    found = quality.assess_corpus(spark.createDataFrame(made, "doc_id long, text string"), labels).collect()
+    assert {r["doc_id"] for r in found if r["kept"]} == {i for i in range(400) if i % 4}
+
+
 def test_repeated_passages_equal_brute_force(docs, rows, empty):
     split = [(r[0], (r[1] or "").encode().split()) for r in rows]
     windows = Counter(tuple(w[i : i + 35]) for _, w in split for i in range(len(w) - 34))
