@@ -10,8 +10,10 @@ shuffling slim (token, address) rows.
 
 from __future__ import annotations
 
+import csv
 import re
 from dataclasses import dataclass
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +68,15 @@ PLACE_RULES = (
     place_rule("net", "/es/", BLOCK),
     place_rule("net", "/fr/", BLOCK),
 )
-#: Words that sellers of junk put into host names.
-SPAM_WORDS = ("casino", "cheap-pills", "free-money", "payday-loans", "spam-farm", "xxx")
-PRODUCTION_RULES = PLACE_RULES + tuple(word_rule(w, BLOCK) for w in SPAM_WORDS)
+
+
+def blocked_words() -> list[str]:
+    """Words in addresses of unwanted sites, from the table of categories beside this module."""
+    table = files("feedworks.llm").joinpath("blocked_words.csv").read_text("utf-8")
+    return [row["word"] for row in csv.DictReader(table.splitlines())]
+
+
+PRODUCTION_RULES = PLACE_RULES + tuple(word_rule(w, BLOCK) for w in blocked_words())
 
 
 def host_and_path(pages: DataFrame, id_col: str, url_col: str) -> DataFrame:

@@ -75,6 +75,14 @@ def test_url_rules_choose_the_longest_place(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_rules_cover_categories(spark):
+    # Made-up addresses; the last three only contain a blocked word inside another one.
+    hosts = ["adult-films.example", "best-poker.example", "adserver.example", "viagra.example", "warez.example", "replica-watches.example"]
+    fine = ["essex.example", "adulthood.example", "pokery.example"]
+    pages = spark.createDataFrame([(h, f"http://www.{h}/en/1") for h in hosts + fine], "page_id string, url string")
+    assert {r["page_id"] for r in url_filter.judge_urls(pages).collect() if r["verdict"] == "block"} == set(hosts)
+
+
 def test_mixing_stays_within_a_block_of_the_target(spark, docs, empty):
     sizes, weights = {"a": 400, "b": 300, "c": 90, None: 35}, {"a": 3, "b": 2}
     names = [s for s, n in sizes.items() for _ in range(n)]
