@@ -28,11 +28,12 @@ def route_files(files: DataFrame, run_date: _dt.date, feeds: Mapping[str, FeedSp
 
 
 def file_catalog(files: DataFrame, feeds: Mapping[str, FeedSpec] = FEEDS) -> DataFrame:
-    """Listing plus ``feed``, ``missing_columns`` and ``valid`` (routed files only are valid)."""
+    """Listing plus ``feed``, ``missing_columns`` and ``valid`` (routed files without an unclosed quote only)."""
+    whole = ~F.col("unclosed_quote") if "unclosed_quote" in files.columns else F.lit(True)
     routed = files.withColumn("feed", route_feed("file_name", feeds))
     missing = F.when(F.col("feed").isNotNull(), missing_columns("header_line", "feed"))
     return routed.withColumn("missing_columns", missing).withColumn(
-        "valid", F.col("feed").isNotNull() & (F.size("missing_columns") == 0)
+        "valid", F.col("feed").isNotNull() & (F.size("missing_columns") == 0) & whole
     )
 
 

@@ -36,7 +36,9 @@ from feedworks.sources.silver import empty_partitions, fresh_dir, read_silver, s
 log = logging.getLogger(__name__)
 
 def missing_note(missing: str) -> F.Column:
-    return F.concat(F.lit("missing required columns: "), F.array_join(F.col(missing), ", "))
+    """Why a routed file is not valid: columns it lacks, or else an unclosed quote."""
+    lacks = F.concat(F.lit("missing required columns: "), F.array_join(F.col(missing), ", "))
+    return F.when(F.size(missing) > 0, lacks).otherwise("unclosed quote")
 
 
 def pending_catalog(landing: Landing, ledger: DataFrame) -> DataFrame:

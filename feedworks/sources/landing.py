@@ -116,12 +116,13 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return listing.unionByName(hidden).join(headers, "file_name", "left")
 
 
-def _csv_reader(spark: SparkSession):
+def _csv_reader(spark: SparkSession, multi_line: bool = False):
     return (
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("multiLine", multi_line)
     )
 
 
@@ -144,6 +145,18 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+#: A text that ends inside a quoted field. Nothing is tried twice, so long texts are no problem.
+_OPEN_QUOTE = r"""^(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,\r\n]*+|[^",\r\n][^,\r\n]*+|)[,\r\n])*+"[^"]*+(?:""[^"]*+)*+$"""
+
+
+def unclosed_files(spark: SparkSession, paths: Sequence[str], multi_line: bool = False) -> set[str]:
+    """Names of the files with a quoted field that doesn't end in its line, or in its file with ``multi_line``."""
+    if not paths:
+        return set()
+    torn = spark.read.text(list(paths), wholetext=multi_line).where(F.col("value").contains('"') & F.col("value").rlike(_OPEN_QUOTE))
+    return {r.name for r in torn.select(url_decoded_name(F.col("_metadata.file_name")).alias("name")).distinct().collect()}
+
+
 _NUMERIC_RANK = {"int": 0, "bigint": 1, "double": 2}
 
 
@@ -161,12 +174,14 @@ def read_raw_csv(
     paths: str | Sequence[str],
     schema: T.StructType | None = None,
     enforce: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headered CSV files, inferring types unless a schema is given.
 
     Each row keeps the base name of its file as ``source_file``. Strings are
     read verbatim: leading and trailing spaces are data here. With a schema,
-    ``enforce`` applies it by position without checking header names.
+    ``enforce`` applies it by position without checking header names. With
+    ``multi_line`` quoted fields may hold line breaks, but files are not split.
 
     Without a schema, files are grouped by header line (only names and first
     lines reach the driver) and each group is read with its own inference, so
@@ -176,12 +191,12 @@ def read_raw_csv(
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if schema is not None:
-        return _with_source(_csv_reader(spark).schema(schema).option("enforceSchema", enforce).csv(paths))
+        return _with_source(_csv_reader(spark, multi_line).schema(schema).option("enforceSchema", enforce).csv(paths))
     groups: dict[str, list[str]] = {}
     for r in file_headers(spark, paths).collect():
         groups.setdefault(r.header_line or "", []).append(r.path)
     frames = [
-        _with_source(_csv_reader(spark).option("inferSchema", True).csv(group))
+        _with_source(_csv_reader(spark, multi_line).option("inferSchema", True).csv(group))
         for header, group in groups.items()
         if header
     ]
@@ -223,7 +238,7 @@ def _fitted(text: Column, kind: T.DataType) -> Column:
 
 
 def read_feed_files(
-    spark: SparkSession, files: Sequence[tuple[str, str]], spec: FeedSpec
+    spark: SparkSession, files: Sequence[tuple[str, str]], spec: FeedSpec, multi_line: bool = False
 ) -> DataFrame:
     """Rows of one feed's CSV files, whatever the column order of each file's header.
 
@@ -244,7 +259,7 @@ def read_feed_files(
         if not names:
             continue
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = read_raw_csv(spark, paths, schema=schema, enforce=True)
+        df = read_raw_csv(spark, paths, schema=schema, enforce=True, multi_line=multi_line)
         texts = {n: F.col(f"`{n}`") for n in names}
         misfits = [
             F.when(texts[n].isNotNull() & _fitted(texts[n], t).isNull(), F.concat(F.lit(f"{n}="), texts[n]))
@@ -268,22 +283,28 @@ def read_feed_files(
 
 
 def landing_csv(
-    spark: SparkSession, landing_dir: str, feeds: Mapping[str, FeedSpec] = FEEDS
+    spark: SparkSession, landing_dir: str, feeds: Mapping[str, FeedSpec] = FEEDS, multi_line: bool = False
 ) -> Landing:
     """Open a CSV landing folder as a :class:`Landing`.
 
     The listing (names, sizes, times and header lines) is the only thing brought
     to the driver; each feed's files are then read in one scan per distinct
-    header with the feed's declared types.
+    header with the feed's declared types. Files with an unclosed quote are marked
+    in the listing, fail when loaded, and give no rows. With ``multi_line`` quoted
+    fields may hold line breaks.
     """
     from feedworks.operators.feeds import route_feed
 
     files = list_landing_files(spark, landing_dir)
-    routed = files.select("path", "header_line", route_feed("file_name").alias("feed")).where(
+    routed = files.select("file_name", "path", "header_line", route_feed("file_name").alias("feed")).where(
         F.col("feed").isNotNull()
     )
     by_feed: dict[str, list[tuple[str, str]]] = {}
-    for r in routed.collect():
-        by_feed.setdefault(r.feed, []).append((r.path, r.header_line))
-    rows = {name: read_feed_files(spark, by_feed.get(name, []), spec) for name, spec in feeds.items()}
+    found = routed.collect()
+    unclosed = unclosed_files(spark, [r.path for r in found], multi_line)
+    files = files.withColumn("unclosed_quote", F.col("file_name").isin(list(unclosed)))
+    for r in found:
+        if r.file_name not in unclosed:
+            by_feed.setdefault(r.feed, []).append((r.path, r.header_line))
+    rows = {name: read_feed_files(spark, by_feed.get(name, []), spec, multi_line) for name, spec in feeds.items()}
     return Landing(files=files, feeds=rows)

@@ -130,3 +130,19 @@ def test_handler_that_failed_sees_its_batch_again_before_archiving(spark, tmp_pa
     stream.run(spark)
     assert seen == [2, 2] and not list(landing.glob("*.csv"))
     assert len(list((tmp_path / "archive_dir").rglob("*.csv"))) == 1
+
+
+def test_line_breaks_in_quotes_are_kept_or_fail(spark, tmp_path):
+    from feedworks.operators.catalog import file_catalog
+
+    # Made-up files: a line break inside quotes, a quote that never ends, and a lone quote that is plain text.
+    head = "order_id,note,more\n"
+    (tmp_path / "orders_1.csv").write_text(head + '1,"a\nb",x\n2,c,y\n')
+    (tmp_path / "orders_2.csv").write_text(head + '3,"a,x\n4,c,y\n')
+    (tmp_path / "orders_3.csv").write_text(head + '5,7" pipe,"say ""hi"""\n')
+    for multi_line, bad, ids in ((False, {"orders_1.csv", "orders_2.csv"}, ["5"]), (True, {"orders_2.csv"}, ["1", "2", "5"])):
+        landing = landing_csv(spark, str(tmp_path), multi_line=multi_line)
+        rows = {str(r["order_id"]): r for r in landing.rows("orders").collect()}
+        assert sorted(rows) == ids and rows["5"]["more"] == 'say "hi"'
+        assert {r["file_name"] for r in file_catalog(landing.files).where("unclosed_quote and not valid").collect()} == bad
+    assert rows["1"]["note"] == "a\nb" and rows["1"]["more"] == "x"
