@@ -23,20 +23,22 @@ SHORT = 1 << 18
 
 
 def _tails(element: str, number: int) -> Column:
-    return F.coalesce(F.xxhash64(F.lit(number), element) % 2 == 0, F.lit(False))
+    return F.col(element).isNotNull() & (F.xxhash64(F.lit(number), element) % 2 == 0)
 
 
 def _rank_short(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Places of a short list, by doubling the distance that each element looks ahead."""
     rows = pd.concat(list(frames), ignore_index=True)
-    ids = rows["id"].to_numpy()
+    ids, end = rows["id"].to_numpy(), len(rows)
     order = np.argsort(ids)
-    follows = rows["next"].notna().to_numpy()
-    after = np.full(len(ids) + 1, len(ids))
-    after[:-1][follows] = order[np.searchsorted(ids[order], rows["next"][follows].astype("int64"))]
+    follows = ~rows["last"].to_numpy(bool)
+    after = np.full(end + 1, end)
+    after[:-1][follows] = order[np.searchsorted(ids[order], rows["next"].to_numpy()[follows])]
     left = np.append(np.where(follows, rows["steps"], 0), 0)
-    while (after[:-1] < len(ids)).any():
+    for _ in range(end.bit_length()):
         left, after = left + left[after], after[after]
+    if (after < end).any():
+        raise ValueError("the links form a circle")
     yield pd.DataFrame({"id": ids, "place": left[:-1].max(initial=0) - left[:-1]})
 
 
@@ -63,6 +65,7 @@ def list_places(links: DataFrame, short: int = SHORT) -> DataFrame:
         removed.append(contracted.where("removed is not null").select("removed", F.col("id").alias("before"), "reach"))
         live = contracted.select("id", "next", "steps")
     # At most ``short`` rows.
+    live = live.select("id", F.coalesce("next", "id").alias("next"), "steps", F.col("next").isNull().alias("last"))
     places = stored(live.repartition(1).mapInPandas(_rank_short, "id long, place long"), "list-places")
     for gone in reversed(removed):
         found = places.withColumnRenamed("id", "before").join(gone, "before")

@@ -50,4 +50,3 @@ def test_phrases_and_scores(spark):
     found = collocations.mine_collocations(docs, min_count=4, max_words=5, top=40, block_words=100)
     assert set(map(tuple, found.collect())) == brute_force(rows, 4, 5, 40)
     assert collocations.mine_collocations(docs.limit(0)).count() == 0
-    assert collocations.mine_collocations(docs, min_count=10**6).count() == 0

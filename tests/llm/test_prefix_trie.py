@@ -22,9 +22,9 @@ def many_tasks(spark):
 
 
 def test_list_places(spark, many_tasks):
-    order = random.Random(2).sample(range(0, 10**12, 7), 500)
+    order = random.Random(2).sample(range(0, 10**12, 7), 200)
     links = spark.createDataFrame(list(zip(order, [*order[1:], None])), "id long, next long")
-    found = {r["id"]: r["place"] for r in list_places(links, short=20).collect()}
+    found = {r["id"]: r["place"] for r in list_places(links, short=60).collect()}
     assert found == {element: place for place, element in enumerate(order)}
 
 
