@@ -229,9 +229,11 @@ def route_feed(file_name: Column | str, feeds: Mapping[str, FeedSpec] = FEEDS) -
 
 
 def header_names(header_line: Column | str) -> Column:
-    """Column names of a CSV header line; a leading byte-order mark is ignored."""
+    """Column names of a CSV header line, without quotes; a leading byte-order mark is ignored."""
     line = F.col(header_line) if isinstance(header_line, str) else header_line
-    return F.split(F.regexp_replace(line, "^\ufeff", ""), ",", -1)
+    # A comma separates names where an even number of quotes follows.
+    names = F.split(F.regexp_replace(line, "^\ufeff", ""), ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    return F.transform(names, lambda n: F.when(n.rlike('^".*"$'), F.replace(F.regexp_replace(n, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(n))
 
 
 def required_columns(feed: Column | str, feeds: Mapping[str, FeedSpec] = FEEDS) -> Column:

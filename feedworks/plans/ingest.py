@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from feedworks.operators.catalog import file_catalog
 from feedworks.operators.feeds import FEEDS, FeedSpec, route_feed
-from feedworks.operators.hygiene import SOURCE_FILE, drop_empty_rows, quoted
+from feedworks.operators.hygiene import SOURCE_FILE, quoted
 from feedworks.operators.profile import file_profile, profile_files
 from feedworks.plans.loads import DEFAULT_RUN_DATE, feed_input, silver_rows
 from feedworks.sources import ledger as lg
 from feedworks.sources.landing import Landing, csv_listing, landing_tables, ledger_table
-from feedworks.sources.silver import empty_partitions, fresh_dir, read_silver, save_batch
+from feedworks.sources.silver import fresh_dir, read_silver, replace_files
 
 log = logging.getLogger(__name__)
 
@@ -68,12 +68,6 @@ def feed_rows_of(landing: Landing, catalog: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _files_without_rows(landing: Landing, catalog: DataFrame, feed: str) -> DataFrame:
-    """Loadable files of which cleaning leaves nothing, such as those with a header only."""
-    filled = drop_empty_rows(landing.rows(feed)).select(SOURCE_FILE)
-    return _loadable(catalog, feed).join(filled, SOURCE_FILE, "left_anti")
-
-
 def planned_outcomes(
     landing: Landing, ledger: DataFrame, feeds: Mapping[str, FeedSpec] = FEEDS
 ) -> DataFrame:
@@ -157,11 +151,16 @@ def run_incremental_load(
         rows = spec.clean(feed_rows_of(landing, catalog, name), run_date)
         schemas[name] = rows.schema
         try:
-            save_batch(rows, silver_root, name)
-            empty_partitions(_files_without_rows(landing, catalog, name), rows.schema, silver_root, name)
+            replace_files(rows, silver_root, name, _loadable(catalog, name))
         except Exception as exc:  # a bad feed must not stop the others
-            log.warning("feed %s failed to load, retrying its files one by one: %s", name, exc)
-            write_errors.update(_load_files_singly(landing, catalog, name, spec, silver_root, run_date))
+            log.warning("feed %s failed to load, looking for the files at fault: %s", name, exc)
+            files = [r[SOURCE_FILE] for r in _loadable(catalog, name).collect()]
+
+            def write(some: list[str], rows=rows, name=name) -> None:
+                chosen = spark.createDataFrame([(f,) for f in some], f"{SOURCE_FILE} string")
+                replace_files(rows.join(chosen, SOURCE_FILE, "left_semi").select(rows.columns), silver_root, name, chosen)
+
+            write_errors.update(write_in_halves(files, write, exc))
     if stop_before_record:
         return None
 
@@ -206,20 +205,20 @@ def run_incremental_load(
     return IngestResult(entries=entries, summary=summary, ledger_version=version, failed=stats["failed"])
 
 
-def _load_files_singly(landing, catalog, feed, spec, silver_root, run_date) -> dict[str, str]:
-    """Write a failing feed's files one at a time; returns the error of each file that fails.
+def write_in_halves(files: list[str], write: Callable[[list[str]], None], error: Exception) -> dict[str, str]:
+    """Write all it can of ``files``, which failed together with ``error``; returns the error of each bad file.
 
-    Only taken after a whole-feed write failed, to tell the bad file from the good
-    ones; file names are the only data brought to the driver.
+    A set that fails is halved, so one bad file among many costs two jobs each time
+    their number doubles. Only file names are held.
     """
-    errors = {}
-    names = [r.source_file for r in _loadable(catalog, feed).collect()]
-    for name in names:
-        one = feed_rows_of(landing, catalog, feed).where(F.col(SOURCE_FILE) == name)
+    if len(files) < 2:
+        return {f: f"{type(error).__name__}: {error}" for f in files}
+    errors, middle = {}, len(files) // 2
+    for half in (files[:middle], files[middle:]):
         try:
-            save_batch(spec.clean(one, run_date), silver_root, feed)
+            write(half)
         except Exception as exc:
-            errors[name] = f"{type(exc).__name__}: {exc}"
+            errors |= write_in_halves(half, write, exc)
     return errors
 
 

@@ -15,6 +15,7 @@ rows came from.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from feedworks.functions.columns import url_decoded_name
 from feedworks.operators.feeds import FEEDS, FeedSpec
-from feedworks.operators.hygiene import SOURCE_FILE
+from feedworks.operators.hygiene import SOURCE_FILE, quoted
 from feedworks.sources import fs
 
 #: Column of texts that did not fit their column's type.
@@ -195,35 +196,28 @@ def read_raw_csv(
     groups: dict[str, list[str]] = {}
     for r in file_headers(spark, paths).collect():
         groups.setdefault(r.header_line or "", []).append(r.path)
-    frames = [
-        _with_source(_csv_reader(spark, multi_line).option("inferSchema", True).csv(group))
-        for header, group in groups.items()
-        if header
-    ]
-    if not frames:
+    groups.pop("", None)
+    if not groups:
         return spark.createDataFrame([], T.StructType([T.StructField(SOURCE_FILE, T.StringType())]))
+    found = {h: _csv_reader(spark, multi_line).option("inferSchema", True).csv(group).schema for h, group in groups.items()}
     merged: dict[str, T.DataType] = {}
-    for df in frames:
-        for f in df.schema.fields:
+    for schema in found.values():
+        for f in schema.fields:
             merged[f.name] = _wider(merged[f.name], f.dataType) if f.name in merged else f.dataType
     out = None
-    for df in frames:
-        present = set(df.columns)
-        part = df.select(
-            *[
-                (F.col(f"`{n}`") if n in present else F.lit(None)).cast(t).alias(n)
-                for n, t in merged.items()
-            ]
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    for header, group in groups.items():
+        # Read with the final types, so that text stays as delivered where another file made the column text.
+        own = T.StructType([T.StructField(f.name, merged[f.name]) for f in found[header].fields])
+        part = _with_source(_csv_reader(spark, multi_line).schema(own).option("enforceSchema", True).csv(group))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select(*[quoted(n) for n in merged], SOURCE_FILE)
 
 
 def header_names_of(header_line: str | None) -> list[str]:
-    """Column names of a header line (leading byte-order mark ignored)."""
+    """Column names of a header line, without quotes and byte-order mark."""
     if not header_line:
         return []
-    return header_line.removeprefix("\ufeff").split(",")
+    return next(csv.reader([header_line.removeprefix("\ufeff")]))
 
 
 def _fitted(text: Column, kind: T.DataType) -> Column:

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedworks.operators.hygiene import SOURCE_FILE
+from feedworks.sources import fs
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,16 +41,29 @@ def save_batch(df: DataFrame, root: str, table: str) -> str:
     return path
 
 
-def empty_partitions(files: DataFrame, schema: T.StructType, root: str, table: str) -> None:
-    """Replace the silver rows of ``files(source_file)`` by nothing.
+def replace_files(df: DataFrame, root: str, table: str, files: DataFrame) -> str:
+    """Make the silver rows of ``files(source_file)`` those in ``df``, also where it has none for a file.
 
-    Dynamic overwrite only touches partitions that receive a row, so each of these
-    gets one without a load date, which ``read_silver`` leaves out.
+    Dynamic overwrite only touches partitions that receive a row. A file that had rows
+    and has none now gets its partition overwritten by an empty one, so that no reader
+    sees the old rows. Only file names reach the driver, and only files delivered again
+    are looked at twice.
     """
-    columns = [
-        F.col(SOURCE_FILE) if f.name == SOURCE_FILE else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields
-    ]
-    save_batch(files.select(columns), root, table)
+    spark, path, prefix = df.sparkSession, silver_path(root, table), f"{SOURCE_FILE}="
+    held = {unquote(n.removeprefix(prefix)): n for n in fs.list_names(spark, path) if n.startswith(prefix)}
+    save_batch(df, root, table)
+    again = files.join(_names(spark, held), SOURCE_FILE, "left_semi").distinct().collect() if held else []
+    if again:
+        known = _names(spark, [r[SOURCE_FILE] for r in again])
+        filled = df.join(known, SOURCE_FILE, "left_semi").select(SOURCE_FILE)
+        nothing = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != SOURCE_FILE]))
+        for r in known.join(filled, SOURCE_FILE, "left_anti").collect():
+            nothing.write.mode("overwrite").parquet(f"{path}/{held[r[SOURCE_FILE]]}")
+    return path
+
+
+def _names(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    return spark.createDataFrame([(n,) for n in names], f"{SOURCE_FILE} string")
 
 
 def read_silver(
@@ -59,15 +74,11 @@ def read_silver(
     Giving the schema keeps ``source_file`` a string even when a file name
     looks like a number, and allows reading a table that has no files yet.
     """
-    from feedworks.sources import fs
-
     path = silver_path(root, table)
     if schema is not None and not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(path)
-    if "load_date" in df.columns:
-        df = df.where(F.col("load_date").isNotNull())
     return df if schema is None else df.select(schema.fieldNames())
 
 

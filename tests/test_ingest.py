@@ -114,15 +114,15 @@ def test_a_failing_file_is_isolated(spark, small_dir, monkeypatch):
     shipments = sorted(r.file_name for r in files.where(f"status = 'SUCCESS' AND feed = '{feed}'").collect())
     assert len(shipments) >= 2
     bad = sorted(r.file_name for r in files.where(f"status = 'SUCCESS' AND feed = '{feed}' AND raw_count > 0").collect())[0]
-    real_save = ingest.save_batch
+    real_save = ingest.replace_files
 
-    def flaky_save(df, root, table):
+    def flaky_save(df, root, table, files):
         # Simulated storage failure for one file only.
         if table == feed and df.where(F.col("source_file") == bad).limit(1).count():
             raise OSError(f"simulated write failure for {bad}")
-        return real_save(df, root, table)
+        return real_save(df, root, table, files)
 
-    monkeypatch.setattr(ingest, "save_batch", flaky_save)
+    monkeypatch.setattr(ingest, "replace_files", flaky_save)
     store = lg.LedgerStore(spark, f"{work}/ledger", seed=ledger_table(spark, small_dir))
     try:
         ingest.run_incremental_load(spark, landing, store, f"{work}/silver", RUN, work)
@@ -138,3 +138,16 @@ def test_a_failing_file_is_isolated(spark, small_dir, monkeypatch):
     from feedworks.sources import fs
 
     assert f"source_file={bad}" not in fs.list_names(spark, f"{work}/silver/{feed}")
+
+
+def test_one_bad_file_among_many_costs_few_writes():
+    files, sizes = [f"{i}.csv" for i in range(64)], []
+
+    def write(some: list[str]) -> None:
+        sizes.append(len(some))
+        if "37.csv" in some:
+            raise OSError("made up")
+
+    assert ingest.write_in_halves(files, write, OSError("all")) == {"37.csv": "OSError: made up"}
+    assert len(sizes) == 12
+    assert ingest.write_in_halves(["a.csv"], write, OSError("all")) == {"a.csv": "OSError: all"}

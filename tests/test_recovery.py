@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from feedworks.operators.feeds import FEEDS
 from feedworks.plans import ingest, quality, shipments
 from feedworks.sources import ledger as lg
-from feedworks.sources.landing import Landing, landing_csv, list_landing_files
-from feedworks.sources.silver import read_silver
+from feedworks.plans.loads import load_with_rejects
+from feedworks.sources.landing import Landing, landing_csv, list_landing_files, read_raw_csv
+from feedworks.sources.silver import read_silver, replace_files
 from feedworks.streaming.feed_stream import FeedStream
 
 DAY = dt.date(2024, 7, 3)
@@ -146,3 +147,45 @@ def test_line_breaks_in_quotes_are_kept_or_fail(spark, tmp_path):
         assert sorted(rows) == ids and rows["5"]["more"] == 'say "hi"'
         assert {r["file_name"] for r in file_catalog(landing.files).where("unclosed_quote and not valid").collect()} == bad
     assert rows["1"]["note"] == "a\nb" and rows["1"]["more"] == "x"
+
+
+def test_headers_may_be_quoted(spark, tmp_path):
+    quoted_names = ",".join(f'"{n}"' for n in HEADER.split(",")) + ',"said ""hi, you"""'
+    (tmp_path / "orders_ams_20240201.csv").write_text(quoted_names + "\n7,8,2024-02-01,,,,,,,x\n")
+    (tmp_path / "carriers.csv").write_text('"carrier_id","is_active"\n5,1\n')
+    landing = landing_csv(spark, str(tmp_path))
+    row = landing.rows("orders").first()
+    assert (row["order_id"], row["customer_id"], row["order_date"], row['said "hi, you"']) == (7, 8, dt.date(2024, 2, 1), "x")
+    assert ingest.pending_catalog(landing, spark.createDataFrame([], lg.LEDGER_SCHEMA)).where("valid").count() == 2
+
+
+def test_text_stays_as_delivered_when_another_file_has_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("code,n\n007,1\n")
+    (tmp_path / "b.csv").write_text("n,code\n2.5,B7\n")
+    rows = read_raw_csv(spark, [str(tmp_path / n) for n in ("a.csv", "b.csv")])
+    assert {(r["code"], r["n"], r["source_file"]) for r in rows.collect()} == {("007", 1.0, "a.csv"), ("B7", 2.5, "b.csv")}
+
+
+def test_emptied_file_has_no_rows_for_any_reader(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a b.csv"), (2, "a b.csv"), (3, "c.csv"), (4, "d.csv")], "n int, source_file string")
+    files = rows.select("source_file").distinct()
+    path = replace_files(rows, str(tmp_path), "t", files)
+    replace_files(rows.where("n = 3").withColumn("n", F.lit(30)), str(tmp_path), "t", files.where("source_file != 'd.csv'"))
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {(30, "c.csv"), (4, "d.csv")}
+
+
+def test_misfits_are_set_aside_and_replaced_with_their_file(spark, tmp_path):
+    landing_dir, silver = tmp_path / "in", str(tmp_path / "out")
+    landing_dir.mkdir()
+    file = landing_dir / "orders_ams_20240201.csv"
+    file.write_text(HEADER + ",promo\n5x,4.0,01/02/2024,1=1,,,,,,A\n5x,4.0,01/02/2024,1=1,,,,,,A\n5y,4.0,,,,,,,,A\n6,,,,,,,,,\n")
+    rows, rejects = load_with_rejects(landing_csv(spark, str(landing_dir)), "orders", DAY, silver)
+    assert sorted((r["order_id"] or 0, r["customer_id"], r["promo"], r["rejected"]) for r in rows.collect()) == [
+        (0, 4, "A", ["order_date=01/02/2024", "order_id=5x", "total_amount=1=1"]), (0, 4, "A", ["order_id=5y"]), (6, None, None, []),
+    ]
+    assert {(r["column"], r["value"], r["source_file"]) for r in rejects.collect()} == {
+        (c, v, file.name) for c, v in (("order_date", "01/02/2024"), ("order_id", "5x"), ("total_amount", "1=1"), ("order_id", "5y"))
+    }
+    file.write_text(HEADER + ",promo\n5,4,,,,,,,,\n")
+    rows, rejects = load_with_rejects(landing_csv(spark, str(landing_dir)), "orders", DAY, silver)
+    assert rows.count() == 1 and rejects.count() == 0
