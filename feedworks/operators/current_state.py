@@ -49,7 +49,28 @@ def latest_by_key(
     )
 
 
-def upsert_current(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge a batch of current rows into a keyed state table: replace matches, insert new keys."""
-    cond = [current[k] == updates[k] for k in keys]
-    return current.join(updates, cond, "left_anti").unionByName(updates)
+def reports_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Per key, ``latest`` (its greatest row by ``order``) and ``files``, the rows that each file has for it."""
+    ordered = F.struct(
+        *[c.alias(f"order{i}") for i, c in enumerate(order)], F.struct(*[quoted(c) for c in columns]).alias("row")
+    )
+    per_file = rows.groupBy(*keys, SOURCE_FILE).agg(F.max(ordered).alias("latest"), F.count("*").alias("rows"))
+    files = F.map_from_entries(F.collect_list(F.struct(SOURCE_FILE, "rows")))
+    return per_file.groupBy(*keys).agg(F.max("latest").alias("latest"), files.alias("files"))
+
+
+def merge_reports(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge two results of :func:`reports_by_key`: matches are replaced, new keys added, others kept.
+
+    What ``batch`` says about a file replaces what ``current`` knew from it, so merging
+    the same files again changes nothing.
+    """
+    old, new = current.alias("old"), batch.alias("new")
+    again = F.coalesce(F.array_contains(F.map_keys("new.files"), F.col(f"old.latest.row.{SOURCE_FILE}")), F.lit(False))
+    kept = F.map_filter("old.files", lambda name, _: ~F.coalesce(F.map_contains_key("new.files", name), F.lit(False)))
+    none = F.create_map().cast("map<string,bigint>")
+    return old.join(new, list(keys), "full").select(
+        *keys,
+        F.when(again, F.col("new.latest")).otherwise(F.greatest("old.latest", "new.latest")).alias("latest"),
+        F.map_concat(F.coalesce(kept, none), F.coalesce("new.files", none)).alias("files"),
+    )

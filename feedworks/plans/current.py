@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from feedworks.operators.current_state import latest_by_key, with_file_time
 from feedworks.plans.loads import DEFAULT_RUN_DATE, silver_rows
+from feedworks.sources.current_table import CurrentTable
 from feedworks.sources.landing import Landing, landing_tables
+from feedworks.sources.silver import fresh_dir
 
 SHIPMENT_STATE_COLUMNS = [
     "shipment_id", "order_id", "line_no", "product_id", "supplier_id", "carrier_id",
@@ -103,14 +105,28 @@ def inventory_position(landing: Landing, run_date: _dt.date = DEFAULT_RUN_DATE)
     return state.select(*POSITION_COLUMNS, "category")
 
 
+def _merged(
+    landing: Landing, feed: str, key: str, order: list[str], columns: list[str], run_date: _dt.date, state_root: str | None
+) -> DataFrame:
+    """Merge the silver rows of all loaded files into the feed's table of current rows."""
+    spark = landing.files.sparkSession
+    path = f"{state_root.rstrip('/')}/{feed}" if state_root else fresh_dir(spark, f"current-{feed}")
+    table = CurrentTable(spark, path, [key], [F.col(c) for c in ("file_modified_at", "source_file", *order)], columns)
+    table.apply(with_file_time(silver_rows(landing, feed, run_date), landing.files))
+    return table.read()
+
+
 def shipment_latest_state(
     spark: SparkSession,
     sf_dir: str,
     run_date: _dt.date = DEFAULT_RUN_DATE,
     silver_root: str | None = None,
+    state_root: str | None = None,
 ) -> DataFrame:
-    """Current row per shipment with the number of reports."""
-    return shipment_state(landing_tables(spark, sf_dir, silver_root), run_date)
+    """Current row per shipment with the number of reports, merged into the table under ``state_root``."""
+    landing = landing_tables(spark, sf_dir, silver_root)
+    order = ["actual_delivery", "quantity_delivered"]
+    return _merged(landing, "shipment", "shipment_id", order, SHIPMENT_STATE_COLUMNS, run_date, state_root).drop("versions")
 
 
 def order_latest_status(
@@ -118,9 +134,11 @@ def order_latest_status(
     sf_dir: str,
     run_date: _dt.date = DEFAULT_RUN_DATE,
     silver_root: str | None = None,
+    state_root: str | None = None,
 ) -> DataFrame:
-    """Current row per order with the number of reports."""
-    return order_state(landing_tables(spark, sf_dir, silver_root), run_date)
+    """Current row per order with the number of reports, merged into the table under ``state_root``."""
+    landing = landing_tables(spark, sf_dir, silver_root)
+    return _merged(landing, "orders", "order_id", ["order_status"], ORDER_COLUMNS, run_date, state_root).drop("versions")
 
 
 def carrier_master_current(
@@ -128,9 +146,11 @@ def carrier_master_current(
     sf_dir: str,
     run_date: _dt.date = DEFAULT_RUN_DATE,
     silver_root: str | None = None,
+    state_root: str | None = None,
 ) -> DataFrame:
     """Current carrier records with the number of files that held each carrier."""
-    return carrier_state(landing_tables(spark, sf_dir, silver_root), run_date)
+    landing = landing_tables(spark, sf_dir, silver_root)
+    return _merged(landing, "carriers", "carrier_id", ["carrier_name"], CARRIER_COLUMNS, run_date, state_root).drop("reports")
 
 
 def latest_inventory_position(
