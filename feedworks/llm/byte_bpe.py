@@ -22,13 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedworks.llm.common import read_table
+from feedworks.llm.common import read_table, slices_by_size
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's texts are split into pieces.
@@ -236,17 +235,6 @@ def _share(spark: SparkSession, ranks_file: str):
         return spark.sparkContext.broadcast((f.read(), stand_ins()))
 
 
-def _batches(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``size`` bytes in ``column``, a row at least."""
-    values = batch.column(column)
-    lengths = pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(lengths) // size
-    begin = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-    for a, b in zip(begin, begin[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
 def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, ids`` for each row, ``ids`` being little-endian unsigned 32-bit numbers.
 
@@ -258,7 +246,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            for some in _batches(batch, "text"):
+            for some in slices_by_size(batch, "text"):
                 ids = encoder.encode([t or "" for t in some.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([some.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
@@ -274,7 +262,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> Dat
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            for some in _batches(batch, ids_col):
+            for some in slices_by_size(batch, ids_col):
                 texts = [encoder.decode(np.frombuffer(i or b"", "<u4")) for i in some.column(ids_col).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.binary())], [*some.schema.names, "decoded"])
 

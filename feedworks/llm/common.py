@@ -8,7 +8,11 @@ ASCII letters and ASCII white space only.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +61,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def held_out(id_col: str, folds: int, fold: int = 2) -> Column:
     """Whether a row is kept out of training; rows without an id are not."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
+
+
+def slices_by_size(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes in ``column``, a row at least."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths) // size
+    begin = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for a, b in zip(begin, begin[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)

@@ -14,17 +14,20 @@ Both are Parquet tables, so Spark's commit protocol covers lost executors.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedworks.llm.common import read_table, stored
+from feedworks.llm.common import read_table, slices_by_size, stored
 from feedworks.sources.silver import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -32,34 +35,87 @@ END_ID = 2
 CHECKPOINT = 256
 #: Longest code; a decoding table has two to this power entries.
 MAX_CODE_BITS = 20
-#: Words whose ids a task remembers, and ids coded or decoded in one numpy step.
-CACHED_WORDS = 400_000
-STEP_IDS = 1 << 20
+#: Letters that stay one letter each in lower case.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-ſ"
+#: Words whose ids a worker remembers, words encoded as one text, and ids coded or decoded in one numpy step.
+REMEMBERED = 1_500_000
+TOGETHER = 200
+STEP_IDS = 1 << 17
+#: What the last id of a part ends with, and the parts of a plain word that are encoded by themselves.
+PART_END = "</w>"
+PARTS = f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^0-9{LETTERS}]+"
 
 
 class WordTokenizer:
     """Encodes texts word by word and remembers the words.
 
     The tokenizer drops white space and never joins characters across it, so the ids
-    of a text are those of its words in a row.
+    of a text are those of its words in a row. New words of plain characters are encoded
+    many at a time, and told apart by the ids that end a part.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already has a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.seen: dict[bytes, bytes] = {}
-
-    def __call__(self, text: str | None, end_id: int) -> bytes:
-        """Little-endian 32-bit ids of ``text``, then ``end_id``."""
-        found = (text or "").encode().split()
-        if len(self.seen) > CACHED_WORDS:
-            self.seen.clear()
-        seen = self.seen
-        if new := [w for w in set(found) if w not in seen]:
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                seen[word] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join([*map(seen.__getitem__, found), np.uint32(end_id).tobytes()])
+        vocabulary = self.tokenizer.get_vocab()
+        size = max(*vocabulary.values(), end_id) + 1
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.ends_part = np.zeros(size, bool)
+        self.ends_part[[i for token, i in vocabulary.items() if token.endswith(PART_END)]] = True
+        self.special = "|".join([f"[^!-~{LETTERS}]", *(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())])
+        self.end = pa.scalar(np.array([end_id], self.kind).tobytes(), pa.binary())
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text in ``kind``, then the end id; a null text is empty."""
+        # A mark after a letter is a part of its own, so there are fewer words without it.
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), f"([{LETTERS}])([.,;:!?])", r"\1 \2")
+        split = pc.ascii_split_whitespace(apart)
+        found = split.flatten().dictionary_encode()
+        if len(self.words) > REMEMBERED:
+            self.words, self.ids = self.words[:0], self.ids[:0]
+        at = pc.fill_null(pc.index_in(found.dictionary, self.words), -1).to_numpy().copy()
+        unseen = at < 0
+        at[unseen] = len(self.words) + np.arange(unseen.sum())
+        new = found.dictionary.filter(pa.array(unseen))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self.encode_words(new)])
+        ids = self.ids.take(pa.array(at)).take(found.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+        return pc.binary_join_element_wise(joined, self.end, b"")
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        odd = pc.match_substring_regex(words, self.special)
+        plain = words.filter(pc.invert(odd))
+        parts = pc.count_substring_regex(plain, PARTS).to_numpy()
+        ids = self._encode([" ".join(plain[i : i + TOGETHER].to_pylist()) for i in range(0, len(plain), TOGETHER)])
+        ids = np.concatenate([np.empty(0, self.kind), *ids])
+        stops = np.append(0, np.flatnonzero(self.ends_part[ids]) + 1)
+        if len(stops) != parts.sum() + 1:  # another vocabulary, with other parts
+            return pa.array([i.tobytes() for i in self._encode(words.to_pylist())], pa.binary())
+        stops = stops[np.append(0, np.cumsum(parts))] * self.kind.itemsize
+        coded = pa.Array.from_buffers(pa.binary(), len(plain), [None, pa.py_buffer(stops.astype(np.int32)), pa.py_buffer(ids)])
+        rest = pa.array([i.tobytes() for i in self._encode(words.filter(odd).to_pylist())], pa.binary())
+        place = np.empty(len(words), np.int64)
+        place[np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(words))
+        return pa.concat_arrays([coded, rest]).take(pa.array(place))
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+_tokenizers: dict[tuple[int, int], WordTokenizer] = {}
+
+
+def _tokenizer(definition: str, end_id: int) -> WordTokenizer:
+    """One tokenizer per worker process, with the words it remembers."""
+    key = hash(definition), end_id
+    if key not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[key] = WordTokenizer(definition, end_id)
+    return _tokenizers[key]
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_CODE_BITS) -> np.ndarray:
@@ -173,19 +229,15 @@ def write_token_files(
     chosen = docs.select(F.col(id_col).alias("id"), *[c.alias(k) for c, k in zip(order_by, keys)], F.col(text_col).alias("text"))
     ids_schema = T.StructType([f for f in chosen.schema if f.name != "text"] + [T.StructField("ids", T.BinaryType())])
 
-    def tokenise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordTokenizer(definition.value)
-        for frame in frames:
-            ids = [encode(t, end_id) for t in frame["text"]]
-            if narrow:
-                ids = [np.frombuffer(i, "<u4").astype("<u2").tobytes() for i in ids]
-            yield frame.drop(columns="text").assign(ids=ids)
-
-    from tokenizers import Tokenizer
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _tokenizer(definition.value, end_id)
+        for batch in batches:
+            for some in slices_by_size(batch, "text", 1 << 24):
+                columns = [encode(some.column("text")) if n == "text" else some.column(n) for n in some.schema.names]
+                yield pa.RecordBatch.from_arrays(columns, ids_schema.names)
 
-    narrow = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1) <= 1 << 16
-    kind = "<u2" if narrow else "<u4"
-    tokens = stored(chosen.mapInPandas(tokenise, ids_schema), "token-ids")
+    kind = WordTokenizer(definition.value, end_id).kind
+    tokens = stored(chosen.mapInArrow(tokenise, ids_schema), "token-ids")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1, np.int64)
