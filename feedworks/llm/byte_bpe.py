@@ -16,9 +16,11 @@ is, however long the piece.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Unicode white space. Between another character and one of these a piece always ends.
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Pieces and chunks between white space that a worker remembers with their ids.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Texts longer than this are not remembered, so that memory stays bounded.
 LONG = 100
 #: Ids that one decoding step puts together.
@@ -64,17 +66,31 @@ def stand_ins() -> dict[int, str]:
     return found
 
 
+@lru_cache(1)
+def token_table(ranks: bytes) -> list[bytes]:
+    """The bytes of each id."""
+    pairs = [line.split() for line in ranks.splitlines() if line]
+    tokens = [b""] * (max(int(rank) for _, rank in pairs) + 1)
+    for token, rank in pairs:
+        tokens[int(rank)] = base64.b64decode(token)
+    return tokens
+
+
+def decode(tokens: list[bytes], ids: np.ndarray) -> bytes:
+    """The bytes of all ids, halves first."""
+    if len(ids) <= DECODED:
+        return b"".join(map(tokens.__getitem__, ids.tolist()))
+    middle = len(ids) // 2
+    return decode(tokens, ids[:middle]) + decode(tokens, ids[middle:])
+
+
 class ByteEncoder:
     """The vocabulary with its merges, and the pieces it has seen."""
 
     def __init__(self, ranks: bytes, odd: dict[int, str]):
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        size = max(self.ids.values()) + 1
-        self.tokens = [b""] * size
-        for token, rank in self.ids.items():
-            self.tokens[rank] = token
-        self.size = size
+        self.tokens = token_table(ranks)
+        self.size = size = len(self.tokens)
+        self.ids = {token: rank for rank, token in enumerate(self.tokens) if token}
         self.lengths = np.array([len(t) for t in self.tokens], np.int64)
         self.of_byte = np.array([self.ids[bytes([i])] for i in range(256)], np.int64)
         # Any two tokens whose bytes together are a token can merge, and the smallest id goes first.
@@ -209,13 +225,6 @@ class ByteEncoder:
         order = np.argsort(owner, kind="stable")
         return ids[order], owner[order]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of all ids, halves first."""
-        if len(ids) <= DECODED:
-            return b"".join(map(self.tokens.__getitem__, ids.tolist()))
-        middle = len(ids) // 2
-        return self.decode(ids[:middle]) + self.decode(ids[middle:])
-
 
 _encoders: dict[int, ByteEncoder] = {}
 
@@ -255,41 +264,33 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
     return chosen.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
-def decode_ids(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with the column ``decoded``: the bytes that its ids stand for."""
-    shared = _share(encoded.sparkSession, ranks_file)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
-        for batch in batches:
-            for some in slices_by_size(batch, ids_col):
-                texts = [encoder.decode(np.frombuffer(i or b"", "<u4")) for i in some.column(ids_col).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.binary())], [*some.schema.names, "decoded"])
-
-    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
-
+def decode_ids(encoded: DataFrame, ranks_file: str, ids_col: str = "ids", digest: bool = False) -> DataFrame:
+    """``encoded`` with the column ``decoded``: the bytes that its ids stand for.
 
-def _digest_ids(encoded: DataFrame) -> DataFrame:
-    """Adds ``n_tokens`` and ``ids_sha256``, the hash of the decimal ids joined by commas."""
-    import hashlib
+    ``digest`` also adds ``n_tokens`` and ``ids_sha256``, the hash of the decimal ids joined by commas.
+    """
+    with open(ranks_file, "rb") as f:
+        ranks = encoded.sparkSession.sparkContext.broadcast(f.read())
+    added = [T.StructField("decoded", T.BinaryType())]
+    if digest:
+        added += [T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType())]
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = token_table(ranks.value)
         for batch in batches:
-            counts, hashes = [], []
-            for raw in batch.column("ids").to_pylist():
-                ids = np.frombuffer(raw, "<u4")
-                counts.append(len(ids))
-                hashes.append(hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(counts, pa.int64()), pa.array(hashes)], [*batch.schema.names, "n_tokens", "ids_sha256"]
-            )
+            for some in slices_by_size(batch, ids_col):
+                ids = [np.frombuffer(i or b"", "<u4") for i in some.column(ids_col).to_pylist()]
+                columns = [pa.array([decode(tokens, i) for i in ids], pa.binary())]
+                if digest:
+                    hashes = [hashlib.sha256(",".join(map(str, i.tolist())).encode()).hexdigest() for i in ids]
+                    columns += [pa.array(map(len, ids), pa.int64()), pa.array(hashes, pa.string())]
+                yield pa.RecordBatch.from_arrays([*some.columns, *columns], [*some.schema.names, *[f.name for f in added]])
 
-    added = [T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType())]
-    return encoded.mapInArrow(digest, T.StructType([*encoded.schema.fields, *added]))
+    return encoded.mapInArrow(rows, T.StructType([*encoded.schema.fields, *added]))
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Check-sums of every document's ids and of the text decoded from them."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
-    encoded = _digest_ids(encode_texts(read_table(spark, folder, "documents"), ranks))
-    return decode_ids(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents"), ranks), ranks, digest=True)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -42,4 +42,4 @@ def test_long_decoding_goes_by_halves(ranks_file):
     with open(ranks_file, "rb") as f:
         encoder = byte_bpe.ByteEncoder(f.read(), {})
     ids = np.arange(3 * byte_bpe.DECODED) % 1000
-    assert encoder.decode(ids) == b"".join(encoder.tokens[i] for i in ids)
+    assert byte_bpe.decode(encoder.tokens, ids) == b"".join(encoder.tokens[i] for i in ids)
