@@ -55,7 +55,8 @@ def remove_boilerplate(
     per_text = stored(lines.join(common, "line").groupBy("key").agg(F.collect_set("line").alias("common")), "boilerplate-by-text")
     kept = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("common", F.xxhash64(_line(x))), F.lit(False)))
     return (
-        texts.join(per_text, "key", "left")
+        # Whatever their number, the lines to remove grow with the corpus, so they are never broadcast.
+        texts.join(per_text.hint("merge"), "key", "left")
         .select("id", "text", "common", F.split("text", "\n").alias("lines"))
         .select("id", "text", "lines", F.when(F.col("common").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
         .select(
