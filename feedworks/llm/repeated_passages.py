@@ -8,9 +8,10 @@ pair up depends on their names alone, so equal passages get equal symbols all ov
 the corpus, except near their edges. For each symbol the stretch of words is known
 that its making depended on; it is the same in every copy of that stretch.
 
-A window is represented by the smallest symbol made within it. Only these symbols are
-counted first. Windows whose symbol occurs once are unique; the others, and the few
-without any such symbol, are compared by the hash of all their words.
+A window is represented by the smallest run of three neighbouring symbols made within it, or
+of as many as it has. Only these runs are counted first. Windows whose run occurs once are
+unique; the others, and the few without any symbol, are compared by two hashes of all their
+words, 96 bits together.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from pyspark.sql import types as T
 from feedworks.llm.common import read_table, row_key, stored
 
 WINDOW_WORDS = 35
-ROUNDS = 3
+ROUNDS = 2
+#: Neighbouring symbols that stand for a window. They cover most of it, so few unique windows are taken further.
+JOINED = 3
 #: Distinct odd numbers for mixing hashes.
 _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_ROWS = "hash long, key long, at int, copies int"
+_ROWS = {"hash": "long", "check": "int", "key": "long", "place": "long", "copies": "byte"}
 
 
 def mixed(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
@@ -82,66 +85,96 @@ def recompress(words: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.
     return names, np.minimum.accumulate(low[::-1])[::-1], np.maximum.accumulate(high)
 
 
-def representatives(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of a text, and for each window the place of its smallest one, or -1."""
-    names, low, high = recompress(words)
-    at = np.arange(len(words) - size + 1)
-    start, stop = np.searchsorted(low, at), np.searchsorted(high, at + size, side="right")
-    best = np.arange(len(names))
-    result = np.full(len(at), -1)
-    span = 1
+def _smallest(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The place of the smallest value in each stretch ``[start, stop)``, none of them empty."""
+    best, result, span = np.arange(len(values)), np.full(len(start), -1), 1
     while (some := stop - start >= span).any():
-        # ``best`` covers ``span`` symbols from each place; two such stretches cover any window of up to twice that.
+        # ``best`` covers ``span`` values from each place; two such stretches cover any one of up to twice that.
         fits = some & (stop - start < 2 * span)
         a, b = best[start[fits]], best[stop[fits] - span]
-        result[fits] = np.where(names[b] < names[a], b, a)
+        result[fits] = np.where(values[b] < values[a], b, a)
         a, b = best[:-span], best[span:]
-        best, span = np.where(names[b] < names[a], b, a), 2 * span
-    return names, result
+        best, span = np.where(values[b] < values[a], b, a), 2 * span
+    return result
 
 
-def _batch_rows(hashes: list[np.ndarray], keys: list[int], places: list[np.ndarray]) -> pd.DataFrame:
+def representatives(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names of all runs of up to ``JOINED`` symbols of a text, and for each window the place of its own, or -1."""
+    names, low, high = recompress(words)
+    at = np.arange(len(words) - size + 1)
+    start, stop = np.searchsorted(low, at), np.searchsorted(high, at + size, side="right")
+    inside = np.clip(stop - start, 0, JOINED)
+    result, runs, before, joined = np.full(len(at), -1), [], 0, names
+    for count in range(1, JOINED + 1):
+        some = np.flatnonzero(inside == count)
+        result[some] = before + _smallest(joined, start[some], stop[some] - count + 1)
+        runs.append(joined)
+        before += len(joined)
+        joined = mixed(joined[:-1], names[count:])
+    return np.concatenate(runs), result
+
+
+def _batch_rows(hashes: list[np.ndarray], checks: list[np.ndarray], keys: list[int], places: list[np.ndarray]) -> pd.DataFrame:
     """Rows for counting ``hashes`` over the whole corpus.
 
     Of the copies within a batch only one takes part under its hash, as two. The others
-    are known to be repeated and get a hash of their own, so no hash has more rows
-    than there are batches.
+    are known to be repeated. They go on as stretches of places, each with a hash of its own,
+    so no hash has more rows than there are batches. A place is its first number
+    times two to the 32, plus the length of the stretch.
     """
-    if not hashes:
-        return pd.DataFrame({"hash": [], "key": [], "at": [], "copies": []})
-    value, at = np.concatenate(hashes), np.concatenate(places)
-    key = np.repeat(np.array(keys, np.int64), [len(p) for p in places])
-    _, first, group, count = np.unique(value, return_index=True, return_inverse=True, return_counts=True)
+    if not sum(map(len, places)):
+        return pd.DataFrame({name: [] for name in _ROWS})
+    value, check, at = np.concatenate(hashes), np.concatenate(checks), np.concatenate(places)
+    text = np.repeat(np.arange(len(places)), [len(p) for p in places])
+    key = np.array(keys, np.int64)[text]
+    order = np.argsort(value, kind="stable")
+    same = (value[order[1:]] == value[order[:-1]]) & (check[order[1:]] == check[order[:-1]])
+    first = np.flatnonzero(np.append(True, ~same))
+    count = np.diff(np.append(first, len(order)))
+    chosen = order[first]
     extra = np.ones(len(value), bool)
-    extra[first] = False
-    own = mixed(mixed(value, key.view(np.uint64)), at.astype(np.uint64))
+    extra[chosen] = False
+    begin = extra & ~np.append(False, extra[:-1] & (np.diff(at) == 1) & (np.diff(text) == 0))
+    length = np.bincount(np.cumsum(begin)[extra], minlength=1)[1:]
+    begin = np.flatnonzero(begin)
+    own = mixed(mixed(value[begin], key[begin].view(np.uint64)), at[begin].astype(np.uint64))
+    rows = np.concatenate([chosen, begin])
     return pd.DataFrame(
-        {"hash": np.where(extra, own, value).view(np.int64), "key": key, "at": at, "copies": np.minimum(count[group], 2)}
+        {
+            "hash": np.concatenate([value[chosen], own]).view(np.int64), "check": check[rows], "key": key[rows],
+            "place": (at[rows].astype(np.int64) << 32) + np.concatenate([np.ones(len(chosen), np.int64), length]),
+            "copies": np.concatenate([np.minimum(count, 2), np.full(len(begin), 2)]).astype(np.int8),
+        }
     )
 
 
+def _stretches(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First numbers and lengths of places."""
+    return found >> 32, found & ((1 << 32) - 1)
+
+
 def _repeated(rows: DataFrame, purpose: str) -> DataFrame:
-    """``key, found``: the places of each text whose hash occurs elsewhere, too."""
-    everywhere = F.sum("copies").over(W.partitionBy("hash"))
+    """``key, found``: the places of each text whose hashes occur elsewhere, too."""
+    everywhere = F.sum("copies").over(W.partitionBy("hash", "check"))
     return stored(
-        rows.withColumn("total", everywhere).where("total > 1").groupBy("key").agg(F.collect_list("at").alias("found")), purpose
+        rows.withColumn("total", everywhere).where("total > 1").groupBy("key").agg(F.collect_list("place").alias("found")), purpose
     )
 
 
 def _scan(texts: DataFrame, look: Callable, size: int) -> DataFrame:
-    """Apply ``look(word hashes, found)``, which returns hashes and places, to all texts of a window or more."""
+    """Apply ``look(word hashes, found)``, which returns two hashes for each place, to all texts of a window or more."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            hashes, keys, places = [], [], []
+            hashes, checks, keys, places = [], [], [], []
             for key, text, found in zip(frame["key"], frame["text"], frame["found"]):
                 split = (text or "").encode().split()
                 if len(split) >= size:
-                    values, at = look(word_hashes(split), found)
-                    hashes.append(values), keys.append(key), places.append(at)
-            yield _batch_rows(hashes, keys, places)
+                    values, more, at = look(word_hashes(split), found)
+                    hashes.append(values), checks.append(more), keys.append(key), places.append(at)
+            yield _batch_rows(hashes, checks, keys, places)
 
-    return texts.mapInPandas(batches, _ROWS)
+    return texts.mapInPandas(batches, ", ".join(f"{name} {kind}" for name, kind in _ROWS.items()))
 
 
 def remove_repeated_passages(
@@ -156,21 +189,25 @@ def remove_repeated_passages(
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     size = window_words
 
-    def symbols(words: np.ndarray, _: object) -> tuple[np.ndarray, np.ndarray]:
+    def symbols(words: np.ndarray, _: object) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         names, chosen = representatives(words, size)
         used = np.unique(chosen[chosen >= 0])
-        return names[used], used
+        return names[used], np.zeros(len(used), np.int32), used
 
-    def windows(words: np.ndarray, found: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    def windows(words: np.ndarray, found: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         names, chosen = representatives(words, size)
         shared = np.zeros(len(names) + 1, bool)
         shared[-1] = True  # where a window without a symbol points to
         if found is not None:
-            shared[found] = True
+            first, length = _stretches(found)
+            shared[np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())] = True
         at = np.flatnonzero(shared[chosen])
-        return window_hashes(words, size)[at], at
+        if not len(at):
+            return np.empty(0, np.uint64), np.empty(0, np.int32), at
+        second = window_hashes(mixed(words, _MIX_A), size)[at] >> np.uint64(32)
+        return window_hashes(words, size)[at], second.astype(np.uint32).view(np.int32), at
 
-    none = F.lit(None).cast("array<int>").alias("found")
+    none = F.lit(None).cast("array<long>").alias("found")
     shared = _repeated(_scan(texts.select("key", "text", none), symbols, size), "shared-symbols")
     repeated = _repeated(_scan(texts.join(shared, "key", "left").select("key", "text", "found"), windows, size), "repeated-windows")
 
@@ -181,10 +218,9 @@ def remove_repeated_passages(
                 split = (text or "").encode().split()
                 n_words.append(len(split))
                 if found is not None:
-                    edges = np.zeros(len(split) + 1, np.int64)
-                    found = np.unique(found)
-                    np.add.at(edges, found, 1)
-                    np.add.at(edges, found + size, -1)
+                    first, length = _stretches(found)
+                    bins = len(split) + 1
+                    edges = np.bincount(first, minlength=bins) - np.bincount(first + length + size - 1, minlength=bins)
                     split = [split[i] for i in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
                 n_removed.append(n_words[-1] - len(split))
                 kept.append(b" ".join(split).decode())
