@@ -131,7 +131,9 @@ def _batch_rows(hashes: list[np.ndarray], checks: list[np.ndarray], keys: list[i
     same = (value[order[1:]] == value[order[:-1]]) & (check[order[1:]] == check[order[:-1]])
     first = np.flatnonzero(np.append(True, ~same))
     count = np.diff(np.append(first, len(order)))
-    chosen = order[first]
+    # Back in the order of the texts, in which rows take less room when they are shuffled.
+    back = np.argsort(order[first])
+    chosen, count = order[first][back], count[back]
     extra = np.ones(len(value), bool)
     extra[chosen] = False
     begin = extra & ~np.append(False, extra[:-1] & (np.diff(at) == 1) & (np.diff(text) == 0))
