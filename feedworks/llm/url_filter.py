@@ -51,11 +51,11 @@ def place_rule(host: str, path: str, verdict: str) -> Rule:
 
 
 def word_rule(word: str, verdict: str) -> Rule:
-    """A general pattern: the address names ``word`` between two separators."""
+    """A general pattern: the host has ``word`` between two separators. What a path names may be a mere subject."""
     return Rule(
         None,
         verdict,
-        rf"(?:^|[^0-9A-Za-z]){re.escape(word)}(?:$|[^0-9A-Za-z])",
+        rf"^(?:[^/]*[^0-9A-Za-z/])?{re.escape(word)}(?:$|[^0-9A-Za-z])",
         tuple(sorted({t for t in re.split(TOKEN_BREAK, word) if t})),
         0,
     )

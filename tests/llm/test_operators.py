@@ -79,7 +79,8 @@ def test_url_rules_cover_categories(spark):
     # Made-up addresses; the last three only contain a blocked word inside another one.
     hosts = ["adult-films.example", "best-poker.example", "adserver.example", "viagra.example", "warez.example", "replica-watches.example"]
     fine = ["essex.example", "adulthood.example", "pokery.example"]
-    pages = spark.createDataFrame([(h, f"http://www.{h}/en/1") for h in hosts + fine], "page_id string, url string")
+    urls = [(h, f"http://www.{h}/en/1") for h in hosts + fine] + [("path", "http://health.example/viagra-facts"), ("edu", "http://lib.example/adult")]
+    pages = spark.createDataFrame(urls, "page_id string, url string")
     assert {r["page_id"] for r in url_filter.judge_urls(pages).collect() if r["verdict"] == "block"} == set(hosts)
 
 
