@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from feedworks.llm.common import read_table, stored
+from feedworks.llm.common import read_table, slices_by_size, stored
 
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 NO_LANGUAGE = "und"
 #: Words of a block. A block is what a task holds at a time, and its distinct phrases are counted once.
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_000_000
 #: Every mark that ends a piece becomes a full stop of its own, and a tab becomes a space.
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"." * 10 + b" ")
 
@@ -70,14 +70,14 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
             ["block", "codes", "first", "second", "uses"],
         )
 
-    for batch in batches:
-        for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+    for some in (part for batch in batches for part in slices_by_size(batch, "text")):
+        for language, text in zip(some.column("lang").to_pylist(), some.column("text").to_pylist()):
             found = (text or "").encode().lower().translate(_MARKS).replace(b".", b" . ").split(b" ")
             found = [w for w in found if w]
             if found:
                 numbers = languages.setdefault(language, _Numbers())
                 found.append(b".")
-                rows.append((language, np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))))
+                rows.append((language, np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))))
                 size += len(found)
             if size >= block_words:
                 yield block()
@@ -142,6 +142,7 @@ def frequent_phrases(
             "block long, codes binary, first array<string>, second array<string>, uses array<long>",
         ),
         "word-blocks",
+        group_rows=1,
     )
     groups = _groups(blocks)
     totals = groups.groupBy(F.col("first").alias("lang")).agg(F.sum("uses").alias("n"))
@@ -157,7 +158,7 @@ def frequent_phrases(
             groups.join(frequent.select("first", "second", "phrase"), ["first", "second"])
             .groupBy("block").agg(F.collect_list(F.struct("code", "phrase")).alias("named"))
         )
-        blocks = stored(blocks.select("block", "codes").join(named, "block").mapInArrow(_pair_blocks, _BLOCKS), "phrase-blocks")
+        blocks = stored(blocks.select("block", "codes").join(named, "block").mapInArrow(_pair_blocks, _BLOCKS), "phrase-blocks", group_rows=1)
         groups = _groups(blocks)
         frequent = _frequent(groups, min_count, "frequent-phrases")
         left = level.select(F.col("phrase").alias("first"), "lang", F.col("text").alias("begin"))

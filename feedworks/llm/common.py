@@ -44,17 +44,19 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, group_rows: int | None = None) -> DataFrame:
     """Write ``df`` into the shared work folder and read it back.
 
     That cuts the lineage in a way that survives lost executors, and it gives
     the optimiser the table's real size: a later join broadcasts it only if it is
     below Spark's own threshold, and can split the hot keys of the other side
-    otherwise.
+    otherwise. ``group_rows`` bounds how many rows are read at a time, for rows of
+    many megabytes.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    options = {} if group_rows is None else {"parquet.block.row.count.limit": group_rows}
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
