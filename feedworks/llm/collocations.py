@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from feedworks.llm.common import read_table, slices_by_size, stored
+from feedworks.llm.common import arrow_batches, read_table, slices_by_size, stored
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -30,6 +30,8 @@ TOP = 2000
 NO_LANGUAGE = "und"
 #: Words of a block. A block is what a task holds at a time, and its distinct phrases are counted once.
 BLOCK_WORDS = 1_000_000
+#: Texts handed to Python at a time.
+BATCH_TEXTS = 500
 #: Every mark that ends a piece becomes a full stop of its own, and a tab becomes a space.
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"." * 10 + b" ")
 
@@ -136,14 +138,16 @@ def frequent_phrases(
     phrase that has this one inside and one word more, or null. The second has ``lang, n``.
     """
     chosen = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
-    blocks = stored(
-        chosen.mapInArrow(
-            lambda batches: _word_blocks(batches, block_words),
-            "block long, codes binary, first array<string>, second array<string>, uses array<long>",
-        ),
-        "word-blocks",
-        group_rows=1,
-    )
+    spark = docs.sparkSession
+    with arrow_batches(spark, BATCH_TEXTS):
+        blocks = stored(
+            chosen.mapInArrow(
+                lambda batches: _word_blocks(batches, block_words),
+                "block long, codes binary, first array<string>, second array<string>, uses array<long>",
+            ),
+            "word-blocks",
+            group_rows=1,
+        )
     groups = _groups(blocks)
     totals = groups.groupBy(F.col("first").alias("lang")).agg(F.sum("uses").alias("n"))
     frequent = _frequent(groups, min_count, "frequent-words")
@@ -158,7 +162,9 @@ def frequent_phrases(
             groups.join(frequent.select("first", "second", "phrase"), ["first", "second"])
             .groupBy("block").agg(F.collect_list(F.struct("code", "phrase")).alias("named"))
         )
-        blocks = stored(blocks.select("block", "codes").join(named, "block").mapInArrow(_pair_blocks, _BLOCKS), "phrase-blocks", group_rows=1)
+        merged = blocks.select("block", "codes").join(named, "block").mapInArrow(_pair_blocks, _BLOCKS)
+        with arrow_batches(spark, 1):
+            blocks = stored(merged, "phrase-blocks", group_rows=1)
         groups = _groups(blocks)
         frequent = _frequent(groups, min_count, "frequent-phrases")
         left = level.select(F.col("phrase").alias("first"), "lang", F.col("text").alias("begin"))

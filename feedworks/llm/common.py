@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,22 @@ def stored(df: DataFrame, purpose: str, group_rows: int | None = None) -> DataFr
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand Python functions at most ``rows`` rows at a time, in the tables stored meanwhile.
+
+    Both Spark and the Python process hold a whole batch, so rows of many kilobytes
+    need far fewer of them than Spark's default.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def held_out(id_col: str, folds: int, fold: int = 2) -> Column:
     """Whether a row is kept out of training; rows without an id are not."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
