@@ -121,11 +121,23 @@ def _groups(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _frequent(groups: DataFrame, min_count: int, purpose: str) -> DataFrame:
-    """``phrase, first, second, f`` of all groups that are used often enough, numbered by ``phrase``."""
-    total = groups.groupBy("first", "second").agg(F.sum("uses").alias("f")).where(F.col("f") >= min_count)
-    # The numbers hold because they are read from the stored table.
-    return stored(total.select(F.monotonically_increasing_id().alias("phrase"), "first", "second", "f"), purpose)
+def _frequent(groups: DataFrame, min_count: int, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """The phrases used often enough: ``phrase, first, second, f``, and their places ``block, code, phrase``.
+
+    Counts return to the blocks without a second shuffle. A block has each phrase once, so even the
+    most common phrase has few of all rows.
+    """
+    same = W.partitionBy("first", "second")
+    rows = (
+        groups.repartition("first", "second")
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("f", F.sum("uses").over(same))
+        # One row's number stands for all of its phrase. It holds because it is read from the stored table.
+        .withColumn("phrase", F.min("row").over(same))
+        .where(F.col("f") >= min_count)
+    )
+    rows = stored(rows.select("block", "code", "phrase", "row", "first", "second", "f"), purpose)
+    return rows.where("row = phrase").select("phrase", "first", "second", "f"), rows.select("block", "code", "phrase")
 
 
 def frequent_phrases(
@@ -150,7 +162,7 @@ def frequent_phrases(
         )
     groups = _groups(blocks)
     totals = groups.groupBy(F.col("first").alias("lang")).agg(F.sum("uses").alias("n"))
-    frequent = _frequent(groups, min_count, "frequent-words")
+    frequent, places = _frequent(groups, min_count, "frequent-words")
     # ``last`` is the last word, which a longer phrase adds to the one before.
     level = stored(
         frequent.select("phrase", F.col("first").alias("lang"), F.col("second").alias("text"), F.col("second").alias("last"), "f"),
@@ -158,15 +170,12 @@ def frequent_phrases(
     )
     levels = [level]
     for words in range(2, max_words + 1):
-        named = (
-            groups.join(frequent.select("first", "second", "phrase"), ["first", "second"])
-            .groupBy("block").agg(F.collect_list(F.struct("code", "phrase")).alias("named"))
-        )
+        named = places.groupBy("block").agg(F.collect_list(F.struct("code", "phrase")).alias("named"))
         merged = blocks.select("block", "codes").join(named, "block").mapInArrow(_pair_blocks, _BLOCKS)
         with arrow_batches(spark, 1):
             blocks = stored(merged, "phrase-blocks", group_rows=1)
         groups = _groups(blocks)
-        frequent = _frequent(groups, min_count, "frequent-phrases")
+        frequent, places = _frequent(groups, min_count, "frequent-phrases")
         left = level.select(F.col("phrase").alias("first"), "lang", F.col("text").alias("begin"))
         right = level.select(F.col("phrase").alias("second"), "last")
         level = stored(
