@@ -47,25 +47,14 @@ def move(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(sp, dp))
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
-    fs.setTimes(p, int(epoch_millis), -1)
+    fs.mkdirs(p)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file written by ``write_text``."""
-    fs, p, jvm = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    fs, p, _ = _fs(spark, path)
+    fs.setTimes(p, int(epoch_millis), -1)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
