@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("node", "key").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
+        # Stored before it is joined, so that a key with very many edges can be split in the join.
+        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label")).checkpoint()
         node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("cand"))
         hopped = labels.join(node_min, "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label")

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.columns import digit_count, is_blank
 from feedworks.operators.feeds import FEEDS
-from feedworks.operators.hygiene import SOURCE_FILE, basic_clean, dedupe_rows, drop_empty_rows, quoted
+from feedworks.operators.hygiene import (
+    SOURCE_FILE,
+    blank_to_null,
+    dedupe_rows,
+    drop_empty_rows,
+    quoted,
+    string_columns,
+)
 from feedworks.plans.loads import DEFAULT_RUN_DATE, feed_input, silver_rows
 from feedworks.sources.landing import landing_tables
 
@@ -78,16 +85,20 @@ def cross_file_repeats(
 
     Rows are compared by the columns as delivered, with blanks as NULL, so it needs the
     landing rows even where silver tables exist: those hold derived flags and phones.
-    A group's copies are bounded by the number of files, as each file keeps one.
+    One shuffle brings equal rows together, and repeats within a file are combined before it.
     """
     landing = landing_tables(spark, sf_dir, silver_root)
     out = None
     for name in FEEDS:
-        rows = basic_clean(feed_input(landing, name))
-        data = [quoted(c) for c in rows.columns if c != SOURCE_FILE]
+        delivered = drop_empty_rows(feed_input(landing, name))
+        # Rows of a file that differ only in their blanks are all kept, so the blanks tell them apart.
+        blanks = F.array(*[F.when(is_blank(quoted(c)), quoted(c)) for c in string_columns(delivered)])
+        rows = blank_to_null(delivered.withColumn("_blanks", blanks))
+        data = [quoted(c) for c in rows.columns if c not in (SOURCE_FILE, "_blanks")]
         groups = (
             rows.groupBy(*data)
-            .agg(F.count(F.lit(1)).alias("copies"), F.collect_set(SOURCE_FILE).alias("files"))
+            .agg(F.collect_set(F.struct(SOURCE_FILE, "_blanks")).alias("kept"))
+            .select(F.size("kept").cast("bigint").alias("copies"), F.array_distinct(f"kept.{SOURCE_FILE}").alias("files"))
             .where(F.size("files") >= 2)
             .select("copies", F.posexplode("files").alias("nth", "file"))
         )
