@@ -174,9 +174,10 @@ def test_benchmark_windows(spark, docs, rows, empty):
     for (doc_id, *_), found in zip(rows, words):
         hit, names = set(), set()
         for name, text in items:
-            for window in decontamination.item_windows(text):
+            item = decontamination.split_words(text)
+            for window in [item[i : i + 13] for i in range(max(1, len(item) - 12)) if item]:
                 for at in range(len(found) - len(window) + 1):
-                    if tuple(found[at : at + len(window)]) == window:
+                    if found[at : at + len(window)] == window:
                         hit.update(range(at, at + len(window)))
                         names |= {name} - {None}
         digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
@@ -186,11 +187,19 @@ def test_benchmark_windows(spark, docs, rows, empty):
     assert decontamination.find_contamination(empty, benchmark).count() == 0
 
 
-def test_benchmark_blocks_add_up(monkeypatch, spark, docs, rows):
+def test_benchmark_join_is_exact_with_a_full_filter(monkeypatch, spark, docs, rows):
     benchmark = spark.createDataFrame([(i, r[1]) for i, r in enumerate(rows[:7])], "item_id long, text string")
-    whole = sorted(decontamination.find_contamination(docs, benchmark).collect(), key=str)
-    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 3)
-    assert sorted(decontamination.find_contamination(docs, benchmark).collect(), key=str) == whole
+    found = sorted(decontamination.find_contamination(docs, benchmark).collect(), key=str)
+    # Every document of the benchmark is hit as a whole and lists itself.
+    assert all(r["n_hit"] == r["n_words"] and r["n_items"] for r in found if r["doc_id"] in [d[0] for d in rows[:7]])
+    build = decontamination.ShingleFilter.__init__
+
+    def let_all_through(self, shingles):
+        build(self, shingles)
+        self.bits[:] = 255
+
+    monkeypatch.setattr(decontamination.ShingleFilter, "__init__", let_all_through)
+    assert sorted(decontamination.find_contamination(docs, benchmark).collect(), key=str) == found
 
 
 def test_code_lengths_are_a_full_prefix_code():
