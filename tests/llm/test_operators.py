@@ -331,3 +331,26 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, docs, tmp_path):
         if number < len(corpus_pipeline.STAGES) - 1:
             assert current.columns == docs.columns
     assert current.count() == before.count() > 30
+
+
+def test_each_stage_drops_its_bad_document(spark, tmp_path):
+    """Made-up documents: plain ones, one too short, a copy with another id, a row twice, and a benchmark passage."""
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    texts = [" ".join(sentence(rng, 120)) for _ in range(30)]
+    passage = " ".join(sentence(rng, 40))
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100, "too short"), (101, texts[4]), (5, texts[5]), (102, texts[0][:200] + " " + passage)]
+    folder = str(tmp_path)
+    made = spark.createDataFrame([(i, t, "en", f"s{i % 3}", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    made.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    current, gone = spark.read.parquet(f"{folder}/documents.parquet"), []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        before = Counter(r["doc_id"] for r in current.collect())
+        stage(spark, current, folder).write.parquet(f"{folder}/{number}")
+        current = spark.read.parquet(f"{folder}/{number}")
+        gone.append(sorted((before - Counter(r["doc_id"] for r in current.collect())).elements()))
+    assert gone == [[100], [5, 101], [102], []]
+    assert corpus_pipeline.run(spark, folder).count() == 30
