@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.llm import decontamination, mixing, near_duplicates, quality, token_files
-from feedworks.llm.common import read_table, row_key, stored
+from feedworks.llm.common import arrow_batches, read_table, row_key, stored
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -23,16 +23,19 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     judged = quality.assess_corpus(_keyed(docs), read_table(spark, folder, "labels"), key_col="_key")
-    kept = judged.where("kept").select("_key").distinct()
+    kept = stored(judged.where("kept").select("_key").distinct(), "good-documents")
     return _keyed(docs).join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(_keyed(docs), id_col="_key")
-    first = found.where(F.col("_key") == F.col("component_id")).select("_key")
-    # Fully equal rows share a key, and one of them is enough.
-    return _keyed(docs).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    with arrow_batches(spark, 1000):  # executors hold little beside what earlier stages have left
+        found = near_duplicates.near_duplicates(_keyed(docs), id_col="_key")
+    first = stored(found.where(F.col("_key") == F.col("component_id")).groupBy("_key").count(), "first-documents")
+    single = _keyed(docs).join(first.where("count = 1"), "_key", "left_semi")
+    # Fully equal rows share a key, and one of them is enough. Only their texts have to be brought together.
+    repeated = _keyed(docs).join(first.where("count > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
