@@ -54,6 +54,23 @@ def shipment_state(landing: Landing, run_date: _dt.date = DEFAULT_RUN_DATE) -> D
     return state.select(*SHIPMENT_STATE_COLUMNS, "reports")
 
 
+def changed_shipments(landing: Landing, since: _dt.date, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Current shipments that the files landed from ``since`` on have added or changed.
+
+    The states before and after come from one aggregate, so no two tables are compared.
+    """
+    rows = with_file_time(silver_rows(landing, "shipment", run_date), landing.files).dropna(subset=["shipment_id"])
+    report = F.struct(
+        "file_modified_at", "source_file", "actual_delivery", "quantity_delivered", F.struct(*SHIPMENT_STATE_COLUMNS).alias("row")
+    )
+    earlier = F.col("file_modified_at") < F.lit(since).cast("timestamp_ntz")
+    states = rows.groupBy("shipment_id").agg(F.max(report).alias("after"), F.max(F.when(earlier, report)).alias("before"))
+    told = [c for c in SHIPMENT_STATE_COLUMNS if c != "source_file"]
+    same = F.struct(*[f"after.row.{c}" for c in told]).eqNullSafe(F.struct(*[f"before.row.{c}" for c in told]))
+    change = F.when(F.col("before").isNull(), "insert").when(~same, "update").alias("change")
+    return states.select(change, *[f"after.row.{c}" for c in told]).where("change IS NOT NULL").select("shipment_id", "change", *told[1:])
+
+
 def order_state(landing: Landing, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """One row per order_id from the latest file; within a file the greatest status wins."""
     rows = with_file_time(silver_rows(landing, "orders", run_date), landing.files).where(
@@ -129,6 +146,24 @@ def shipment_latest_state(
     return _merged(landing, "shipment", "shipment_id", order, SHIPMENT_STATE_COLUMNS, run_date, state_root).drop("versions")
 
 
+def shipment_changes(
+    spark: SparkSession,
+    sf_dir: str,
+    run_date: _dt.date = DEFAULT_RUN_DATE,
+    silver_root: str | None = None,
+    since: _dt.date = _dt.date(2024, 4, 15),
+    changes_path: str | None = None,
+) -> DataFrame:
+    """Shipments added or changed from ``since`` on, written as a new table for other systems.
+
+    The table goes to ``changes_path``, which must not exist yet, or to a new work folder.
+    """
+    changes = changed_shipments(landing_tables(spark, sf_dir, silver_root), since, run_date)
+    path = changes_path or fresh_dir(spark, "shipment-changes")
+    changes.write.parquet(path)
+    return spark.read.schema(changes.schema).parquet(path)
+
+
 def order_latest_status(
     spark: SparkSession,
     sf_dir: str,

@@ -629,6 +629,43 @@ WHERE p.snapshot_date IS NOT NULL
 GROUP BY p.warehouse_id, p.product_id, p.snapshot_date, p.final_quantity_available
 """
 
+REPLENISHMENT_PLAN_SQL = """
+SELECT c.warehouse_id, c.product_id, c.final_quantity_available, c.reorder_point, c.shipped_28d, b.supplier_id, b.lead_time,
+  CAST(floor((c.shipped_28d * coalesce(b.lead_time, 0) - 28 * (CAST(c.final_quantity_available AS BIGINT) - c.reorder_point)) / 28) AS BIGINT) + 1
+    AS order_quantity
+FROM (
+  SELECT p.warehouse_id, p.product_id, p.final_quantity_available, p.reorder_point,
+    CAST(coalesce(sum(s.quantity_shipped), 0) AS BIGINT) AS shipped_28d
+  FROM inventory_position p LEFT JOIN shipment_state s
+    ON s.warehouse_id = p.warehouse_id AND s.product_id = p.product_id
+   AND s.ship_date BETWEEN p.snapshot_date - INTERVAL 27 DAY AND p.snapshot_date
+  WHERE p.snapshot_date IS NOT NULL AND p.final_quantity_available IS NOT NULL AND p.reorder_point IS NOT NULL
+  GROUP BY ALL) c
+LEFT JOIN (
+  SELECT s.product_id, s.supplier_id, lt.lead_time,
+    row_number() OVER (PARTITION BY s.product_id ORDER BY count(*) DESC, s.supplier_id) AS place
+  FROM shipment_state s
+  JOIN (SELECT supplier_id, max(lead_time_days) AS lead_time FROM silver_supplier GROUP BY supplier_id) lt
+    ON lt.supplier_id = s.supplier_id AND lt.lead_time >= 0
+  GROUP BY s.product_id, s.supplier_id, lt.lead_time) b ON b.product_id = c.product_id AND b.place = 1
+WHERE 28 * (CAST(c.final_quantity_available AS BIGINT) - c.reorder_point) <= c.shipped_28d * coalesce(b.lead_time, 0)
+"""
+
+_CHANGE_COLUMNS = [
+    "order_id", "line_no", "product_id", "supplier_id", "carrier_id", "warehouse_id", "ship_date", "expected_delivery",
+    "actual_delivery", "quantity_ordered", "quantity_shipped", "quantity_delivered", "is_delayed", "delivery_status",
+    "effective_delivered_value", "lost_in_transit",
+]
+SHIPMENT_CHANGES_SQL = f"""
+SELECT a.shipment_id, CASE WHEN b.shipment_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+  {', '.join(f'a.{c}' for c in _CHANGE_COLUMNS)}
+FROM shipment_state a LEFT JOIN (
+  SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY fm DESC NULLS LAST, source_file DESC,
+    actual_delivery DESC NULLS LAST, quantity_delivered DESC NULLS LAST, {SHIPMENT_TIE}) AS place
+  FROM ship_t WHERE fm < TIMESTAMP '2024-04-15') b ON b.shipment_id = a.shipment_id AND b.place = 1
+WHERE b.shipment_id IS NULL OR {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in _CHANGE_COLUMNS)}
+"""
+
 LOAD_LATENCY_SQL = """
 SELECT f.feed, count(*) AS files,
   avg(date_diff('day', CAST(f.modified_at AS DATE), l.processed_date)) AS mean_days,
@@ -657,6 +694,8 @@ FROM (
 """
 
 QUERY_SQL = {
+    "replenishment_plan": REPLENISHMENT_PLAN_SQL,
+    "shipment_changes": SHIPMENT_CHANGES_SQL,
     "load_carriers": LOAD_CARRIERS_SQL,
     "load_warehouses": LOAD_WAREHOUSES_SQL,
     "load_suppliers": LOAD_SUPPLIERS_SQL,

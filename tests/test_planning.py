@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import math
 import random
 
 import pytest
@@ -83,3 +85,24 @@ def test_merging_files_again_changes_nothing(spark, small_dir, tmp_path, feed, k
     for batch in (half, rows.where(F.col("source_file").isin(files[::2])), half):
         table.apply(batch)
     assert sorted(map(str, table.read().select(whole.columns).collect())) == expected
+
+
+def test_sets_bought_together_match_counting(spark):
+    rng = random.Random(3)
+    orders = {i: {p for p in range(6) if rng.random() < 0.5} | {9} for i in range(40)}
+    lines = [(i, p) for i, items in orders.items() for p in [*items, 9]]
+    table = spark.createDataFrame([*lines, (None, 1), (77, None)], "order_id long, product_id long")
+    share = lambda items: sum(items <= held for held in orders.values()) / 40
+    expected = {}
+    for size in range(2, 8):
+        for items in itertools.combinations([*range(6), 9], size):
+            if share(set(items)) >= 0.275:  # 11 of 40 orders exactly
+                expected[items] = share(set(items)) * 40, share(set(items)) / math.prod(share({i}) for i in items)
+    found = {tuple(r["products"]): (r["orders"], r["lift"]) for r in planning.sets_bought_together(table, 0.275).collect()}
+    assert found.keys() == expected.keys() and 11 in {n for n, _ in found.values()}
+    assert all(found[k] == pytest.approx(expected[k]) for k in found)
+    assert planning.sets_bought_together(table.limit(0), 0.1).count() == 0
+
+
+def test_no_changes_after_the_last_file(spark, small_dir):
+    assert current.changed_shipments(landing_tables(spark, small_dir), dt.date(2100, 1, 1)).count() == 0
