@@ -37,9 +37,11 @@ CHECKPOINT = 256
 MAX_CODE_BITS = 20
 #: Letters that stay one letter each in lower case.
 LETTERS = "A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-ſ"
-#: Words whose ids a worker remembers, words encoded as one text, and ids coded or decoded in one numpy step.
+#: Words whose ids a worker remembers, words encoded as one text, texts encoded in one call, and ids coded or
+#: decoded in one numpy step.
 REMEMBERED = 1_500_000
 TOGETHER = 200
+AT_ONCE = 100
 STEP_IDS = 1 << 17
 #: What the last id of a part ends with, and the parts of a plain word that are encoded by themselves.
 PART_END = "</w>"
@@ -103,7 +105,9 @@ class WordTokenizer:
         return pa.concat_arrays([coded, rest]).take(pa.array(place))
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The tokenizer's results take far more room than the ids, so only some are held at a time.
+        steps = (texts[i : i + AT_ONCE] for i in range(0, len(texts), AT_ONCE))
+        return [np.array(e.ids, self.kind) for step in steps for e in self.tokenizer.encode_batch_fast(step, add_special_tokens=False)]
 
 
 _tokenizers: dict[tuple[int, int], WordTokenizer] = {}
@@ -232,9 +236,10 @@ def write_token_files(
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _tokenizer(definition.value, end_id)
         for batch in batches:
-            for some in slices_by_size(batch, "text", 1 << 24):
+            for some in slices_by_size(batch, "text"):
                 columns = [encode(some.column("text")) if n == "text" else some.column(n) for n in some.schema.names]
                 yield pa.RecordBatch.from_arrays(columns, ids_schema.names)
+                pa.default_memory_pool().release_unused()
 
     kind = WordTokenizer(definition.value, end_id).kind
     tokens = stored(chosen.mapInArrow(tokenise, ids_schema), "token-ids")
