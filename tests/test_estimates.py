@@ -165,3 +165,13 @@ def test_transit_model_beats_the_mean(spark, mid_dir):
         F.avg(F.abs(F.col("predicted_days") - F.col("y"))), F.avg(F.abs(F.lit(mean_train) - F.col("y")))
     ).first()
     assert r[0] <= 0.9 * r[1]
+
+
+def test_training_rows_stay_in_place_while_encoded(spark, capsys):
+    rows = [(i, i % 3, i % 2, None, i, float(i % 2)) for i in range(40)]
+    columns = ", ".join(f"{c} bigint" for c in ("shipment_id", *models.ID_FEATURES))
+    encoded, _, _ = models.target_encode(spark.createDataFrame(rows, f"{columns}, label double"), "label")
+    assert encoded.count() == 40
+    capsys.readouterr()
+    encoded.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
