@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from feedworks.operators.feeds import ORDERS
-from feedworks.sources.landing import read_feed_files
+from feedworks.sources.landing import checked_headers, read_feed_files
+from feedworks.sources.silver import read_silver_files, save_batch
 
 
 def test_files_with_other_headers_share_a_scan(spark, tmp_path, capsys):
@@ -25,3 +26,24 @@ def test_files_with_other_headers_share_a_scan(spark, tmp_path, capsys):
     ]
     rows.explain()
     assert capsys.readouterr().out.count("FileScan csv") == 1
+
+
+def test_rows_are_counted_while_headers_are_checked(spark, tmp_path, capsys):
+    texts = {"orders_1.csv": "order_id,note\n1,a\n\n \t\n,\norder_id,note\n", "orders_2.csv": "order_id\n", "orders_3.csv": "order_id\r\n7"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    checked = checked_headers(spark, [f"{tmp_path}/{name}" for name in texts]).collect()
+    counted = {r.path.rsplit("/", 1)[1]: r.rows for r in checked}
+    rows = read_feed_files(spark, [(r.path, r.header_line) for r in checked], ORDERS)
+    assert counted == {"orders_1.csv": 3, "orders_2.csv": 0, "orders_3.csv": 1}
+    assert {r.source_file: r["count"] for r in rows.groupBy("source_file").count().collect()} == {"orders_1.csv": 3, "orders_3.csv": 1}
+    rows.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out  # that would start Python workers for a row per file
+
+
+def test_silver_rows_of_files_with_odd_names(spark, tmp_path):
+    names = ["a b.csv", "a=1%20#'[x]{y}^.csv", "ü:?*.csv", "plain.csv"]
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, source_file string")
+    save_batch(rows, str(tmp_path), "orders")
+    found = read_silver_files(spark, str(tmp_path), "orders", rows.schema, [*names[:3], "missing.csv"])
+    assert sorted(tuple(r) for r in found.collect()) == list(enumerate(names[:3]))
