@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from feedworks.operators.feeds import ORDERS
+from feedworks.sources.inference import infer_file_schemas
 from feedworks.sources.landing import checked_headers, read_feed_files
 from feedworks.sources.silver import read_silver_files, save_batch
 
@@ -47,3 +50,22 @@ def test_silver_rows_of_files_with_odd_names(spark, tmp_path):
     save_batch(rows, str(tmp_path), "orders")
     found = read_silver_files(spark, str(tmp_path), "orders", rows.schema, [*names[:3], "missing.csv"])
     assert sorted(tuple(r) for r in found.collect()) == list(enumerate(names[:3]))
+
+
+def test_types_are_inferred_without_sorting_lines(spark, tmp_path, capsys):
+    # Made up: a column per type, with values that are nearly of another one.
+    columns = {
+        "int": ["1", " -2 "], "bigint": ["1", "3000000000"], "double": ["1e-5", "-Infinity"], "boolean": ["true", "FALSE"],
+        "date": ["2024-05-01", "2024-02-29"], "timestamp": ["2024-05-01", "2024-05-01 10:00:00"], "string": ["2024-02-30", "1-2"],
+    }
+    lines = [",".join(columns), *map(",".join, zip(*columns.values()))]
+    (tmp_path / "types.csv").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = infer_file_schemas(spark, str(tmp_path))
+        assert {r.column_name: r.inferred_type for r in found.where(F.col("values") == 2).collect()} == {c: c for c in columns}
+        found.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "SortAggregate" not in plan
