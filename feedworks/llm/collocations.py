@@ -7,13 +7,18 @@ phrases that overlap. Blocks count their own pairs, the counts are added up over
 blocks, and pairs that stay below the threshold leave the relation before the next length:
 no longer phrase can be frequent if a part of it isn't.
 
+To be added up, a block's phrases are dealt over parts by their hash, and each part of a
+block is shuffled as one packed row. A row per phrase would take several times the room.
+
 Words and phrases are compared by themselves or by the numbers given to frequent ones, not by
 hashes, so all counts are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from urllib.parse import quote, unquote
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +40,33 @@ BATCH_TEXTS = 500
 #: Every mark that ends a piece becomes a full stop of its own, and a tab becomes a space.
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"." * 10 + b" ")
 
-_BLOCKS = "block long, codes binary, first array<long>, second array<long>, uses array<long>"
+#: Blocks whose phrases a task holds at a time to add up their counts, and the least number of parts.
+PART_BLOCKS = 8
+MIN_PARTS = 64
+
+_WORD_BLOCKS = "block long, codes binary, words binary, uses binary, languages array<string>, totals array<long>"
+_WORD_PARTS = "part long, block long, words binary, uses binary"
+_DEALT = pa.list_(
+    pa.struct([("part", pa.int64()), ("first", pa.binary()), ("second", pa.binary()), ("uses", pa.binary())])
+)
+_PAIR_BLOCKS = "block long, codes binary, parts array<struct<part: long, first: binary, second: binary, uses: binary>>"
+
+
+def _squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from -1 up in little room: the lowest bytes of all numbers come first, then the next ones."""
+    return _squeezed((numbers.astype("<i8") + 1).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(_restored(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel() - 1
 
 
 class _Numbers(dict):
@@ -47,9 +78,10 @@ class _Numbers(dict):
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of word numbers, with the language, word and number of uses behind each number.
+    """Blocks of word numbers, with the word, language and number of uses behind each number.
 
     Words stand in a row, and -1 stands wherever a piece ends. Each language has its own numbers.
+    Numbers follow the hashes of the words, so that any number of parts are slices of them.
     """
     number = TaskContext.get().partitionId() << 32
     languages: dict[str, _Numbers] = {}
@@ -57,19 +89,30 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
     size = 0
 
     def block() -> pa.RecordBatch:
-        begin, total = {}, 0
+        begin, words = {}, []
         for language, numbers in languages.items():
-            begin[language], total = total, total + len(numbers)
-        codes = np.concatenate([np.where(c < 0, -1, c + begin[language]) for language, c in rows])
-        uses = np.bincount(codes[codes >= 0], minlength=total)
-        words = [w.decode() for numbers in languages.values() for w in numbers if w != b"."]
-        owners = [language for language, numbers in languages.items() for w in numbers if w != b"."]
-        kept = np.array([w != b"." for numbers in languages.values() for w in numbers], bool)
-        final = np.append(np.where(kept, np.cumsum(kept) - 1, -1), -1).astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.array([final[codes].tobytes()], pa.binary()), pa.array([owners], pa.list_(pa.string())),
-             pa.array([words], pa.list_(pa.string())), pa.array([uses[kept]], pa.list_(pa.int64()))],
-            ["block", "codes", "first", "second", "uses"],
+            begin[language] = len(words)
+            # Words have no spaces or line ends, and quoted languages have neither.
+            end = b" " + quote(language, safe="").encode()
+            words += [None if w == b"." else w + end for w in numbers]
+        kept = np.array([i for i, w in enumerate(words) if w is not None], np.int64)
+        kept = kept[np.argsort([crc32(words[i]) for i in kept], kind="stable")]
+        final = np.full(len(words), -1)
+        final[kept] = np.arange(len(kept))
+        codes = np.concatenate([final[c + begin[language]] for language, c in rows])
+        totals = dict.fromkeys(languages, 0)
+        for language, c in rows:
+            totals[language] += int(np.count_nonzero(final[c + begin[language]] >= 0))
+        return pa.RecordBatch.from_pylist(
+            [{
+                "block": number, "codes": _packed(codes), "words": b"\n".join(words[i] for i in kept),
+                "uses": _packed(np.bincount(codes[codes >= 0], minlength=len(kept))),
+                "languages": list(totals), "totals": list(totals.values()),
+            }],
+            pa.schema([
+                ("block", pa.int64()), ("codes", pa.binary()), ("words", pa.binary()), ("uses", pa.binary()),
+                ("languages", pa.list_(pa.string())), ("totals", pa.list_(pa.int64())),
+            ]),
         )
 
     for some in (part for batch in batches for part in slices_by_size(batch, "text")):
@@ -89,55 +132,115 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
         yield block()
 
 
-def _pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(part: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The parts that occur in a sorted array, with their places."""
+    begin = np.flatnonzero(np.diff(part, prepend=-1))
+    for a, b in zip(begin, [*begin[1:], len(part)]):
+        yield int(part[a]), slice(a, b)
+
+
+def _word_parts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The words of each block, dealt over parts."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["words"]:
+                words, uses = row["words"].split(b"\n"), _unpacked(row["uses"])
+                part = np.fromiter(map(crc32, words), np.int64, len(words)) * parts >> 32
+                rows = [
+                    (p, row["block"], _squeezed(b"\n".join(words[s])), _packed(uses[s])) for p, s in _slices(part)
+                ]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["part", "block", "words", "uses"])
+
+def _pair_blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Merge each block with itself at the next position.
 
-    ``named`` has the numbers of the frequent phrases by their code in the block. The new codes
-    stand for pairs of neighbours, and ``first`` and ``second`` hold their numbers.
+    ``found`` has, part by part, the numbers of the frequent phrases by their code in the block, and -1
+    for the others. The new codes stand for pairs of neighbours, dealt over parts.
     """
-    for batch in batches:
-        for block, codes, named in zip(*map(batch.column, ("block", "codes", "named"))):
-            codes = np.frombuffer(codes.as_py(), np.int32)
-            own, numbers = (named.values.field(name).to_numpy(zero_copy_only=False) for name in ("code", "phrase"))
-            dense = np.full(max(int(codes.max(initial=-1)), int(own.max(initial=-1))) + 2, -1, np.int64)
-            dense[own] = np.arange(len(own))
-            codes = dense[codes]
-            at = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
-            pairs, back, uses = np.unique(codes[at] * len(own) + codes[at + 1], return_inverse=True, return_counts=True)
-            merged = np.full(len(codes), -1, np.int32)
-            merged[at] = back
-            left, right = np.divmod(pairs, max(len(own), 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block.as_py()]), pa.array([merged.tobytes()], pa.binary())]
-                + [pa.array([values], pa.list_(pa.int64())) for values in (numbers[left], numbers[right], uses)],
-                ["block", "codes", "first", "second", "uses"],
-            )
-
-
-def _groups(blocks: DataFrame) -> DataFrame:
-    """``block, code, first, second, uses``: a row per phrase and block."""
-    return blocks.select("block", F.posexplode(F.arrays_zip("first", "second", "uses")).alias("code", "row")).select(
-        "block", "code", "row.*"
-    )
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        numbers = np.concatenate([_unpacked(found["numbers"]) for found in row["found"]])
+        kept = numbers >= 0
+        dense = np.append(np.where(kept, np.cumsum(kept) - 1, -1), -1)
+        codes, numbers = dense[_unpacked(row["codes"])], numbers[kept]
+        at = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
+        pairs, back, uses = np.unique(codes[at] * len(numbers) + codes[at + 1], return_inverse=True, return_counts=True)
+        left, right = np.divmod(pairs, max(len(numbers), 1))
+        first, second = numbers[left], numbers[right]
+        mixed = (first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ second.astype(np.uint64)
+        part = ((mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((second, first, part))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        merged = np.full(len(codes), -1)
+        merged[at] = place[back]
+        part, first, second, uses = part[order], first[order], second[order], uses[order]
+        dealt = [
+            # Steps between sorted numbers are small.
+            {"part": p, "first": _packed(np.diff(first[s], prepend=0)), "second": _packed(second[s]), "uses": _packed(uses[s])}
+            for p, s in _slices(part)
+        ]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row["block"]]), pa.array([_packed(merged)], pa.binary()), pa.array([dealt], _DEALT)], ["block", "codes", "parts"]
+        )
 
 
-def _frequent(groups: DataFrame, min_count: int, purpose: str) -> tuple[DataFrame, DataFrame]:
-    """The phrases used often enough: ``phrase, first, second, f``, and their places ``block, code, phrase``.
+def _counted_words(rows: pa.Table) -> tuple[np.ndarray, list[str], list[str]]:
+    """The number of each word of a part's rows, and the languages and words behind the numbers."""
+    numbers = _Numbers()
+    which = [np.array([numbers[w] for w in _restored(words.as_py()).split(b"\n")]) for words in rows["words"]]
+    words, languages = zip(*(w.decode().split(" ") for w in numbers))
+    return np.concatenate(which), list(map(unquote, languages)), list(words)
+
+
+def _counted_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each pair of a part's rows, and the phrases behind the numbers."""
+    first = np.concatenate([np.cumsum(_unpacked(v.as_py())) for v in rows["first"]])
+    second = np.concatenate([_unpacked(v.as_py()) for v in rows["second"]])
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = np.append(True, (np.diff(first) != 0) | (np.diff(second) != 0))
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return which, first[new], second[new]
+
+
+def _frequent(parts: DataFrame, min_count: int, counted: Callable, kind: str, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """The phrases used often enough: ``phrase, first, second, f``, and their places ``block, found``."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        which, first, second = counted(rows)
+        uses = [_unpacked(v.as_py()) for v in rows["uses"]]
+        totals = np.bincount(which, np.concatenate(uses)).astype(np.int64)
+        part, often = rows["part"][0].as_py(), np.flatnonzero(totals >= min_count)
+        numbers = np.full(len(totals), -1)
+        numbers[often] = (part << 32) + np.arange(len(often))
+        found = [_packed(n) for n in np.split(numbers[which], np.cumsum(list(map(len, uses)))[:-1])]
+        blocks = rows["block"].to_pylist()
+        if kind == "string":
+            first, second = pa.array(first), pa.array(second)
+        else:
+            first, second = pa.array(first, pa.int64()), pa.array(second, pa.int64())
+        columns = [numbers[often], first.take(pa.array(often)), second.take(pa.array(often)), totals[often]]
+        # A last row has the part's frequent phrases.
+        return pa.table(
+            [pa.array([part] * (len(blocks) + 1)), pa.array([*blocks, None], pa.int64()), pa.array([*found, None], pa.binary())]
+            + [_lists(len(blocks), pa.array(c)) for c in columns],
+            ["part", "block", "numbers", "phrase", "first", "second", "f"],
+        )
 
-    Counts return to the blocks without a second shuffle. A block has each phrase once, so even the
-    most common phrase has few of all rows.
-    """
-    same = W.partitionBy("first", "second")
-    rows = (
-        groups.repartition("first", "second")
-        .withColumn("row", F.monotonically_increasing_id())
-        .withColumn("f", F.sum("uses").over(same))
-        # One row's number stands for all of its phrase. It holds because it is read from the stored table.
-        .withColumn("phrase", F.min("row").over(same))
-        .where(F.col("f") >= min_count)
+    schema = f"part long, block long, numbers binary, phrase array<long>, first array<{kind}>, second array<{kind}>, f array<long>"
+    # Read from the stored table, as a part that is counted again may number its phrases otherwise.
+    rows = stored(parts.groupBy("part").applyInArrow(add_up, schema), purpose)
+    phrases = rows.where("block is null").select(F.explode(F.arrays_zip("phrase", "first", "second", "f")).alias("row")).select("row.*")
+    places = rows.where("block is not null").groupBy("block").agg(
+        F.array_sort(F.collect_list(F.struct("part", "numbers"))).alias("found")
     )
-    rows = stored(rows.select("block", "code", "phrase", "row", "first", "second", "f"), purpose)
-    return rows.where("row = phrase").select("phrase", "first", "second", "f"), rows.select("block", "code", "phrase")
+    return phrases, places
+
+
+def _lists(empty: int, values: pa.Array) -> pa.Array:
+    """``empty`` empty lists and one of all ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0] * (empty + 1) + [len(values)], pa.int32()), values)
 
 
 def frequent_phrases(
@@ -154,15 +257,19 @@ def frequent_phrases(
     with arrow_batches(spark, BATCH_TEXTS):
         blocks = stored(
             chosen.mapInArrow(
-                lambda batches: _word_blocks(batches, block_words),
-                "block long, codes binary, first array<string>, second array<string>, uses array<long>",
+                lambda batches: _word_blocks(batches, block_words), _WORD_BLOCKS
             ),
             "word-blocks",
             group_rows=1,
         )
-    groups = _groups(blocks)
-    totals = groups.groupBy(F.col("first").alias("lang")).agg(F.sum("uses").alias("n"))
-    frequent, places = _frequent(groups, min_count, "frequent-words")
+    totals = blocks.select(F.explode(F.arrays_zip("languages", "totals")).alias("row")).groupBy(F.col("row.languages").alias("lang")).agg(
+        F.sum("row.totals").alias("n")
+    )
+    # The more blocks there are, the more parts, so that a part stays small.
+    parts = max(MIN_PARTS, blocks.count() // PART_BLOCKS)
+    with arrow_batches(spark, 16):
+        dealt = blocks.select("block", "words", "uses").mapInArrow(lambda batches: _word_parts(batches, parts), _WORD_PARTS)
+        frequent, places = _frequent(dealt, min_count, _counted_words, "string", "frequent-words")
     # ``last`` is the last word, which a longer phrase adds to the one before.
     level = stored(
         frequent.select("phrase", F.col("first").alias("lang"), F.col("second").alias("text"), F.col("second").alias("last"), "f"),
@@ -170,12 +277,11 @@ def frequent_phrases(
     )
     levels = [level]
     for words in range(2, max_words + 1):
-        named = places.groupBy("block").agg(F.collect_list(F.struct("code", "phrase")).alias("named"))
-        merged = blocks.select("block", "codes").join(named, "block").mapInArrow(_pair_blocks, _BLOCKS)
+        merged = blocks.select("block", "codes").join(places, "block").mapInArrow(lambda batches: _pair_blocks(batches, parts), _PAIR_BLOCKS)
         with arrow_batches(spark, 1):
             blocks = stored(merged, "phrase-blocks", group_rows=1)
-        groups = _groups(blocks)
-        frequent, places = _frequent(groups, min_count, "frequent-phrases")
+        dealt = blocks.select("block", F.explode("parts").alias("row")).select("block", "row.*")
+        frequent, places = _frequent(dealt, min_count, _counted_pairs, "long", "frequent-phrases")
         left = level.select(F.col("phrase").alias("first"), "lang", F.col("text").alias("begin"))
         right = level.select(F.col("phrase").alias("second"), "last")
         level = stored(

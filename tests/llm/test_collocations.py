@@ -7,6 +7,9 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from feedworks.llm import collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n long"
@@ -50,3 +53,20 @@ def test_phrases_and_scores(spark):
     found = collocations.mine_collocations(docs, min_count=4, max_words=5, top=40, block_words=100)
     assert set(map(tuple, found.collect())) == brute_force(rows, 4, 5, 40)
     assert collocations.mine_collocations(docs.limit(0)).count() == 0
+
+
+def test_pairs_are_shuffled_in_little_room():
+    rng = np.random.default_rng(5)
+    codes = rng.zipf(1.3, 200_000) % 20_000
+    found = [{"part": p, "numbers": collocations._packed((p << 32) + np.arange(5_000))} for p in range(4)]
+    block = pa.RecordBatch.from_pylist([{"block": 7, "codes": collocations._packed(codes), "found": found}])
+    (merged,) = collocations._pair_blocks(iter([block]), 8)
+    parts = merged.column("parts")[0].as_py()
+    pairs = Counter()
+    for part in parts:
+        first, second, uses = (collocations._unpacked(part[c]) for c in ("first", "second", "uses"))
+        pairs.update(dict(zip(zip(np.cumsum(first).tolist(), second.tolist()), uses.tolist())))
+    numbers = (codes // 5_000 << 32) + codes % 5_000
+    assert pairs == Counter(zip(numbers[:-1].tolist(), numbers[1:].tolist()))
+    # A row of five numbers for each pair would take 40 bytes.
+    assert sum(len(part[c]) for part in parts for c in ("first", "second", "uses")) < 6 * len(pairs)
