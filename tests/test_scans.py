@@ -69,3 +69,12 @@ def test_types_are_inferred_without_sorting_lines(spark, tmp_path, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "SortAggregate" not in plan
+
+
+def test_reports_are_shuffled_once(spark):
+    from feedworks.operators.current_state import reports_by_key
+
+    rows = spark.createDataFrame([(1, "a", 5), (1, "a", 7), (1, "b", 6), (2, "b", 1)], "id long, source_file string, n int")
+    found = reports_by_key(rows, ["id"], [rows.source_file, rows.n], ["n"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r.id: (r.latest.row.n, r.files) for r in found.collect()} == {1: (6, {"a": 2, "b": 1}), 2: (1, {"b": 1})}
