@@ -31,6 +31,17 @@ def test_files_with_other_headers_share_a_scan(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("FileScan csv") == 1
 
 
+def test_each_text_is_converted_once(spark, tmp_path, capsys):
+    (tmp_path / "orders_1.csv").write_text("order_id,customer_id,order_date\n1.0,x,2024-13-01\n")
+    rows = read_feed_files(spark, [(f"{tmp_path}/orders_1.csv", "order_id,customer_id,order_date")], ORDERS)
+    assert [tuple(r) for r in rows.select("order_id", "customer_id", "order_date", "rejected").collect()] == [
+        (1, None, None, ["customer_id=x", "order_date=2024-13-01"])
+    ]
+    rows.explain()
+    # Only the two whole-number columns need it.
+    assert capsys.readouterr().out.count("regexp_replace(") == 2
+
+
 def test_rows_are_counted_while_headers_are_checked(spark, tmp_path, capsys):
     texts = {"orders_1.csv": "order_id,note\n1,a\n\n \t\n,\norder_id,note\n", "orders_2.csv": "order_id\n", "orders_3.csv": "order_id\r\n7"}
     for name, text in texts.items():
