@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feedworks.operators.feeds import ORDERS
+from feedworks.plans import models
 from feedworks.sources.inference import infer_file_schemas
 from feedworks.sources.landing import checked_headers, read_feed_files
 from feedworks.sources.silver import read_silver_files, save_batch
@@ -89,3 +90,20 @@ def test_reports_are_shuffled_once(spark):
     found = reports_by_key(rows, ["id"], [rows.source_file, rows.n], ["n"])
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert {r.id: (r.latest.row.n, r.files) for r in found.collect()} == {1: (6, {"a": 2, "b": 1}), 2: (1, {"b": 1})}
+
+
+def test_training_tasks_stay_small(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    class Trees(models.GBTClassifier):
+        def _fit(self, rows):
+            sizes.extend(rows.rdd.glom().map(len).collect())
+            return super()._fit(rows)
+
+    rows = spark.range(900).selectExpr(
+        "id as shipment_id", *[f"id % {i} as {c}" for i, c in enumerate(models.ID_FEATURES, 2)],
+        "1.0 as ship_weekday", "2.0 as quantity_shipped", "3.0 as planned_transit", "cast(id % 2 as double) as label",
+    )
+    monkeypatch.setattr(models, "TASK_ROWS", 100)
+    models.train_and_save(rows, Trees(maxIter=1, maxDepth=1), f"{tmp_path}/model")
+    assert sum(sizes) == 900 and max(sizes) <= 110
